@@ -58,22 +58,31 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) ->
         .option("encoding", "UTF-8").option("emptyValue", '""').csv(path))
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder of a named table under the session's warehouse."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+
+
 def save_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: Sequence[str] = (),
                path: str | None = None) -> DataFrame:
-    """Overwrite the named table (or a path) and return it read back from storage.
+    """Overwrite the named table's folder with ``df``, register the table, return it re-read.
 
-    Reading back cuts the lineage, so later stages start from files and a lost executor does
-    not recompute the whole plan.
+    The table is written to its own folder (under the warehouse unless ``path`` is given)
+    and registered as an external table, so a rerun replaces an earlier run even when the
+    catalog does not outlive the session. Reading back cuts the lineage: later stages start
+    from files, and a lost executor does not recompute the whole plan.
     """
     spark = df.sparkSession
+    location = path or table_location(spark, name)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if path:
-        writer.save(path)
-        return spark.read.format(fmt).load(path)
-    writer.saveAsTable(name)
-    return spark.table(name)
+    writer.save(location)
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=location, source=fmt)
+    return spark.read.format(fmt).load(location)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
