@@ -187,3 +187,14 @@ def clamp_vitals(vitals: DataFrame) -> DataFrame:
         else:
             out.append(clamp(F.col(name), lo, hi).cast("int").alias(name))
     return v.select(*out)
+
+
+PATIENT_SOURCE_COLUMNS = ["patient_id", "first_name", "last_name", "date_of_birth", "age", "gender", "race",
+                          "zip_code", "city", "state", "insurance_type", "primary_care_provider", "risk_score"]
+
+
+def patients_export_frame(patients: DataFrame) -> DataFrame:
+    """Cleansed patients in source column order, dates as ``yyyy-MM-dd`` text."""
+    p = silver_patients(patients)
+    return p.select(*[F.date_format(c, "yyyy-MM-dd").alias(c) if c == "date_of_birth" else F.col(c)
+                      for c in PATIENT_SOURCE_COLUMNS])

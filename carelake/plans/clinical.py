@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.functions import codes
 from carelake.operators import aggregates, gold, silver
 from carelake.plans.layers import Layers, publish
-from carelake.sources.tables import ingest_bronze, read_source
+from carelake.session import run_folder
+from carelake.sources.tables import ingest_bronze, read_csv, read_source, write_csv
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,3 +134,12 @@ def top_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.sample_notes(Layers(spark, data_dir).notes)
+
+
+def patients_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export cleansed patients as CSV and return the export read back as strings."""
+    path = f"{run_folder(spark, 'patients_csv_export')}/patients_csv"
+    frame = silver.patients_export_frame(read_source(spark, data_dir, "patients"))
+    write_csv(frame, path, silver.PATIENT_SOURCE_COLUMNS)
+    schema = ", ".join(f"`{c}` STRING" for c in silver.PATIENT_SOURCE_COLUMNS)
+    return read_csv(spark, path, schema, multi_line=True)

@@ -50,10 +50,31 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/carelake/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local folder can be listed."""
-    return path[5:] if path.startswith("file:") else path
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Python functions run by ``mapInPandas`` refer to this package's modules; when the package
+    is not installed on the executors, a zip of it is added with ``addPyFile``.
+    """
+    import importlib.util
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_carelake_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    spec = importlib.util.find_spec("carelake")
+    if spec is None or not spec.origin:
+        return
+    folder = tempfile.mkdtemp(prefix="carelake-pyfiles-")
+    archive = os.path.join(folder, "carelake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("carelake", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    sc._carelake_shipped = True
