@@ -104,7 +104,8 @@ def adjusted_accuracy(summary: DataFrame, calibration: DataFrame) -> DataFrame:
 
 
 REFUSALS = r"(could not find|can't find|cannot find|unable to|don't have|do not have|not available|no information|i'm sorry|sorry)"
-NUMBER = r"-?\d+(?:,\d{3})*(?:\.\d+)?"
+NUMBER = r"(?<![A-Za-z0-9.])-?\d+(?:,\d{3})*(?:\.\d+)?"
+LIST_MARK = r"(?m)^\s*\d+\.\s+"
 
 
 def rule_judge(answers: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -115,13 +116,14 @@ def rule_judge(answers: DataFrame, tolerance: float = 0.01) -> DataFrame:
     otherwise every expected item (list entries or the whole text) must appear, in order,
     ignoring case, formatting and extra context.
     """
-    exp, act = F.col("expected_answer"), F.coalesce(F.col("actual_answer"), F.lit(""))
+    exp = F.regexp_replace(F.col("expected_answer"), LIST_MARK, "")
+    act = F.regexp_replace(F.coalesce(F.col("actual_answer"), F.lit("")), LIST_MARK, "")
     e_nums = F.transform(F.regexp_extract_all(exp, F.lit(NUMBER), 0), lambda s: F.regexp_replace(s, ",", "").cast("double"))
     a_nums = F.transform(F.regexp_extract_all(act, F.lit(NUMBER), 0), lambda s: F.regexp_replace(s, ",", "").cast("double"))
     def close(x: Column, y: Column) -> Column:
         return F.abs(x - y) <= F.lit(tolerance) * F.greatest(F.abs(x), F.lit(1e-9))
     nums_ok = F.forall(e_nums, lambda x: F.exists(a_nums, lambda y: close(x, y)))
-    items = F.filter(F.transform(F.split(F.regexp_replace(exp, r"(?m)^\s*\d+\.\s*", ""), r"\n|;"),
+    items = F.filter(F.transform(F.split(exp, r"\n|;"),
                                  lambda s: F.lower(F.regexp_replace(F.regexp_replace(s, r"[^A-Za-z0-9 ]", " "), WS, ""))),
                      lambda s: F.length(s) > 0)
     act_norm = F.lower(F.regexp_replace(act, r"[^A-Za-z0-9 ]", " "))
