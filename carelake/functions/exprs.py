@@ -127,6 +127,11 @@ def money_sum(c: str | Column) -> Column:
 
 
 def money_avg(c: str | Column, scale: int | None = None) -> Column:
-    """Mean of amounts computed on exact cents; rounded half away from zero when ``scale``."""
-    mean = F.avg(col(c).cast("decimal(18,2)"))
+    """Mean of amounts on exact cents. With ``scale`` 2 it is rounded half up to the cent in
+    integer arithmetic; otherwise the decimal mean is returned as a DOUBLE."""
+    x = col(c)
+    if scale == 2:
+        cents = F.sum(F.round(x * 100).cast("long"))
+        return (ratio_half_up(cents, F.count(x), 0) / F.lit(100.0)).cast("double")
+    mean = F.avg(x.cast("decimal(18,2)"))
     return (F.round(mean, scale) if scale is not None else mean).cast("double")
