@@ -14,8 +14,35 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return vitals.valid_events(read_source(spark, data_dir, "vital_messages"))
 
 
-def _finish(query) -> None:
-    query.processAllAvailable()
+def _caught_up(progress: dict | None) -> bool:
+    """True once a completed batch has reached every source's latest offset. A file source
+    reports no latest offset; read without a per-trigger file limit, its first batch takes
+    every file present, so a completed batch means it has caught up."""
+    if not progress or not progress.get("sources"):
+        return False
+    def done(src: dict) -> bool:
+        end, latest = src.get("endOffset"), src.get("latestOffset")
+        if end in (None, "None"):
+            return False
+        return latest in (None, "None") or end == latest
+    return all(done(src) for src in progress["sources"])
+
+
+def _finish(query, timeout_s: float = 3600.0) -> None:
+    """Run a streaming query until everything present has been processed, then stop it.
+
+    With a processing-time trigger, ``processAllAvailable`` would wait for the next trigger
+    interval to learn that no data is left; instead the query stops as soon as a completed
+    batch has reached the latest offset of every source.
+    """
+    import time
+    deadline = time.monotonic() + timeout_s
+    while query.isActive and time.monotonic() < deadline:
+        if _caught_up(query.lastProgress):
+            break
+        time.sleep(0.1)
+    if query.exception() is not None:
+        raise query.exception()
     query.stop()
 
 
@@ -117,3 +144,7 @@ def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     return vitals.rolling_vitals(_events(spark, data_dir))
+
+
+def message_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vitals.message_latency(read_source(spark, data_dir, "vital_messages"))

@@ -23,17 +23,21 @@ EVENT_COLUMNS = ["msg_id", "received_at", "patient_id", "facility_name", "depart
                  "pain_level", "sirs_criteria_met", "sirs_alert"]
 
 
-def _decoded(raw: DataFrame) -> DataFrame:
-    v = F.expr("try_parse_json(value)")
+# A payload is an object whose patient_id holds a JSON string. from_json reads a numeric
+# patient_id as text, so the raw text is also checked for a quoted value after the key.
+OBJECT_TEXT = r"^\s*\{"
+STRING_PATIENT_ID = r'"patient_id"\s*:\s*"'
+
+
+def _decoded(raw: DataFrame, *extra: str) -> DataFrame:
     j = F.from_json(F.col("value"), VITAL_EVENT_DDL)
-    return raw.select("msg_id", "received_at", "value", v.alias("_v"), j.alias("_j"))
+    return raw.select("msg_id", "received_at", "value", *extra, j.alias("_j"))
 
 
 def _valid_condition() -> Column:
-    pid_type = F.expr("schema_of_variant(variant_get(_v, '$.patient_id'))")
-    is_object = F.expr("schema_of_variant(_v)").startswith("OBJECT")
+    text = F.col("value")
     ts = iso_utc_timestamp(F.col("_j.timestamp"))
-    return (F.coalesce(is_object, F.lit(False)) & F.coalesce(pid_type == "STRING", F.lit(False))
+    return (F.coalesce(text.rlike(OBJECT_TEXT) & text.rlike(STRING_PATIENT_ID), F.lit(False))
             & F.coalesce(F.length("_j.patient_id") > 0, F.lit(False)) & ts.isNotNull())
 
 
@@ -242,3 +246,19 @@ def rolling_vitals(events: DataFrame, minutes: int = 5, bucket_minutes: int = 60
     out = rows.select("msg_id", "patient_id", "event_time", "_primary",
                       F.avg("heart_rate").over(w).alias("avg_hr_5m"), F.avg("spo2_percent").over(w).alias("avg_spo2_5m"))
     return out.where("_primary").drop("_primary")
+
+
+def message_latency(raw: DataFrame, late_after_seconds: int = 60) -> DataFrame:
+    """Feed health per monitor gateway: messages, valid and quarantined counts, and the
+    delivery delay (received_at minus event time) of valid messages, with late counts."""
+    d = _decoded(raw, "source").withColumn("_ok", _valid_condition()).withColumn(
+        "_delay", F.when(F.col("_ok"), F.unix_micros("received_at") - F.unix_micros(iso_utc_timestamp(F.col("_j.timestamp")))) / 1e6)
+    late = F.col("_delay") > late_after_seconds
+    g = d.groupBy("source").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum(F.col("_ok").cast("long")).alias("valid_messages"),
+        F.avg("_delay").alias("avg_delay_s"), F.max("_delay").alias("max_delay_s"),
+        F.percentile_approx("_delay", 0.95, 10000).alias("p95_delay_s"),
+        F.sum(F.when(late, 1).otherwise(0)).alias("late_messages"))
+    return g.select("source", "messages", "valid_messages", (F.col("messages") - F.col("valid_messages")).alias("quarantined"),
+                    "avg_delay_s", "p95_delay_s", "max_delay_s", "late_messages",
+                    pct_half_up("late_messages", "valid_messages", 1).alias("late_pct"))
