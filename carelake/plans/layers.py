@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.operators import gold, silver
 from carelake.sources.tables import RawTables, save_table
@@ -29,6 +30,17 @@ class Layers:
     def encounters(self) -> DataFrame:
         return silver.silver_encounters(self.raw.encounters)
 
+    @cached_property
+    def inpatient(self) -> DataFrame:
+        """Cleansed inpatient encounters. Repeated rows are exact copies, so the type filter
+        can run before de-duplication, where it is pushed into the Parquet scan."""
+        return silver.silver_encounters(self.raw.encounters.where(F.col("encounter_type") == "Inpatient"))
+
+    @cached_property
+    def emergency(self) -> DataFrame:
+        """Cleansed ED encounters, filtered at the scan like ``inpatient``."""
+        return silver.silver_encounters(self.raw.encounters.where(F.col("encounter_type") == "ED"))
+
     @cached_property
     def conditions(self) -> DataFrame:
         return silver.silver_conditions(self.raw.conditions)
@@ -51,7 +63,7 @@ class Layers:
 
     @cached_property
     def readmissions(self) -> DataFrame:
-        return gold.readmissions(self.encounters)
+        return gold.readmissions(self.inpatient)
 
     @cached_property
     def encounter_summary(self) -> DataFrame:
@@ -71,7 +83,7 @@ class Layers:
 
     @cached_property
     def ed_utilization(self) -> DataFrame:
-        return gold.ed_utilization(self.encounters, self.patients)
+        return gold.ed_utilization(self.emergency, self.patients)
 
     @cached_property
     def alos(self) -> DataFrame:

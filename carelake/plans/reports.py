@@ -92,7 +92,7 @@ def diagnosis_resource_use(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_flyer_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
-    return analyses.frequent_flyer_diagnoses(layers.encounters, layers.ed_utilization)
+    return analyses.frequent_flyer_diagnoses(layers.emergency, layers.ed_utilization)
 
 
 def payment_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
