@@ -1,6 +1,6 @@
 -- uses: gold_readmissions, gold_financial, gold_population_health, gold_ed_utilization, silver_encounters, silver_patients
 SELECT n.check_name, count(o.check_name) AS orphan_count,
-       coalesce(string_agg(coalesce(o.k, 'NULL'), ',' ORDER BY o.k NULLS FIRST), '') AS orphans
+       coalesce(string_agg(coalesce(o.k, 'NULL'), ',' ORDER BY o.k NULLS FIRST) FILTER (WHERE o.check_name IS NOT NULL), '') AS orphans
 FROM (VALUES ('readmissions_encounter'), ('financial_encounter'), ('population_health_patient'),
              ('ed_utilization_patient'), ('readmissions_patient')) n(check_name)
 LEFT JOIN (
