@@ -56,8 +56,40 @@ def patient_comorbidities(conditions: DataFrame) -> DataFrame:
     return g.withColumn("comorbidity_cluster_count", cluster)
 
 
-def comorbidity_features(index: DataFrame, conditions: DataFrame) -> DataFrame:
-    j = _ids(index).join(patient_comorbidities(conditions), "patient_id", "left")
+def _as_of_admission(index: DataFrame, events: DataFrame, sums: list[str], maxes: list[str]) -> DataFrame:
+    """Running totals of dated patient events up to each stay's admission date.
+
+    Events (``patient_id``, ``_date`` and value columns) and stays are unioned and ordered by
+    date within the patient, events first on a tie, so each stay row sees every event dated
+    on or before its admission. One sort per patient, no stay-by-event pairs.
+    """
+    stays = index.where(F.col("index_admission_date").isNotNull()).select(
+        "patient_id", "index_encounter_id", F.col("index_admission_date").alias("_date"), F.lit(1).alias("_kind"),
+        *[F.lit(0.0).alias(c) for c in sums + maxes])
+    ev = events.where(F.col("_date").isNotNull()).select(
+        "patient_id", F.lit(None).cast("string").alias("index_encounter_id"), "_date", F.lit(0).alias("_kind"),
+        *[F.col(c).cast("double").alias(c) for c in sums + maxes])
+    w = (Window.partitionBy("patient_id").orderBy("_date", "_kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rolled = stays.unionByName(ev).select(
+        "index_encounter_id", "_kind", *[F.sum(c).over(w).alias(c) for c in sums], *[F.max(c).over(w).alias(c) for c in maxes])
+    return rolled.where(F.col("_kind") == 1).drop("_kind")
+
+
+def comorbidity_features(index: DataFrame, conditions: DataFrame, point_in_time: bool = False) -> DataFrame:
+    """Chronic-condition features per index stay. By default all of the patient's chronic
+    rows count; with ``point_in_time`` only those diagnosed on or before the admission date
+    (so a model never sees a diagnosis made after the stay it predicts for)."""
+    if not point_in_time:
+        j = _ids(index).join(patient_comorbidities(conditions), "patient_id", "left")
+        return j.select("index_encounter_id", "patient_id", *_filled(COMORBIDITY))
+    flags = [name for name, _ in codes.COMORBIDITY_FLAGS]
+    chronic = conditions.where(F.col("condition_type") == "Chronic").select(
+        "patient_id", F.col("date_diagnosed").alias("_date"), F.lit(1.0).alias("chronic_condition_count"),
+        *[flag(F.col("condition_category") == cat).alias(name) for name, cat in codes.COMORBIDITY_FLAGS])
+    rolled = _as_of_admission(index, chronic, ["chronic_condition_count"], flags)
+    cluster = sum((F.col(c) for c in codes.CLUSTER_FLAGS[1:]), F.col(codes.CLUSTER_FLAGS[0]))
+    j = _ids(index).join(rolled.withColumn("comorbidity_cluster_count", cluster), "index_encounter_id", "left")
     return j.select("index_encounter_id", "patient_id", *_filled(COMORBIDITY))
 
 
@@ -146,8 +178,17 @@ def patient_medications(medications: DataFrame) -> DataFrame:
     return g.withColumn("is_polypharmacy", flag(F.col("unique_medication_count") >= 5))
 
 
-def medication_features(index: DataFrame, medications: DataFrame) -> DataFrame:
-    j = _ids(index).join(patient_medications(medications), "patient_id", "left")
+def medication_features(index: DataFrame, medications: DataFrame, point_in_time: bool = False) -> DataFrame:
+    """Medication burden per index stay; with ``point_in_time`` only drugs first started on or
+    before the admission date count."""
+    if not point_in_time:
+        j = _ids(index).join(patient_medications(medications), "patient_id", "left")
+        return j.select("index_encounter_id", "patient_id", *_filled(MEDICATION))
+    first = medications.groupBy("patient_id", F.lower(F.trim("medication_name")).alias("_name")).agg(
+        F.min("start_date").alias("_date")).withColumn("unique_medication_count", F.lit(1.0))
+    rolled = _as_of_admission(index, first, ["unique_medication_count"], [])
+    rolled = rolled.withColumn("is_polypharmacy", flag(F.col("unique_medication_count") >= 5))
+    j = _ids(index).join(rolled, "index_encounter_id", "left")
     return j.select("index_encounter_id", "patient_id", *_filled(MEDICATION))
 
 

@@ -116,10 +116,14 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readmission_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every index stay, write the scores table and log the test-split ROC AUC."""
-    stored = publish(_scores(spark, data_dir), "gold_readmission_risk_scores")
-    split = ml.stratified_split(training_table(Layers(spark, data_dir)))
-    log.info("test ROC AUC %s", ml.test_auc(stored, split))
+    """Score every index stay, write the scores table and log the test-split ROC AUC.
+
+    The training table is written once and both the scoring and the split read it back.
+    """
+    model = _best_model(spark, data_dir)
+    training = publish(training_table(Layers(spark, data_dir)), "gold_readmission_training")
+    stored = publish(ml.risk_scores(model, training), "gold_readmission_risk_scores")
+    log.info("test ROC AUC %s", ml.test_auc(stored, ml.stratified_split(training)))
     return stored
 
 

@@ -46,6 +46,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     """
     reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
     reader = reader.option("multiLine", multi_line).option("encoding", "UTF-8")
+    # Keep spaces as written; an unquoted empty field is NULL, a quoted "" an empty string.
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    reader = reader.option("nullValue", "\u0000").option("emptyValue", "")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -55,7 +58,8 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) ->
     """Write UTF-8 CSV with a header and a fixed column order, quoting where needed."""
     out = df.select(*columns) if columns else df
     (out.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
-        .option("encoding", "UTF-8").option("emptyValue", '""').csv(path))
+        .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", '""').csv(path))
 
 
 def table_location(spark: SparkSession, name: str) -> str:

@@ -69,3 +69,31 @@ def test_rolling_vitals_matches_brute_force(spark, sf0001):
                    & (pdf.event_time > row.event_time - __import__("pandas").Timedelta(minutes=5))]
         want = same.heart_rate.mean()
         assert (got[row.msg_id] is None and same.heart_rate.isna().all()) or abs(got[row.msg_id] - want) < 1e-9
+
+
+def test_stream_sinks_equal_batch(spark, sf0001, scratch):
+    raw = read_source(spark, sf0001, "vital_messages")
+    events = vitals.valid_events(raw)
+
+    def run(q):
+        q.processAllAvailable()
+        q.stop()
+
+    def src():
+        return sinks.read_messages_stream(spark, sf0001)
+    run(sinks.dedup_vitals_stream(src(), os.path.join(scratch, "dd"), os.path.join(scratch, "ck1")))
+    dd = sinks.read_batches(spark, os.path.join(scratch, "dd")).select(*vitals.DEDUP_COLUMNS)
+    want = vitals.dedup_events(vitals.parse_vitals(raw, keep_value=True)[0])
+    assert dd.count() == want.count() and dd.exceptAll(want).count() == 0
+
+    run(sinks.latest_vitals_stream(src(), os.path.join(scratch, "lv"), os.path.join(scratch, "ck2")))
+    lv = spark.read.parquet(os.path.join(scratch, "lv"))
+    assert lv.exceptAll(vitals.latest_vitals(events)).count() == 0 and lv.count() == events.select("patient_id").distinct().count()
+
+    run(sinks.sirs_alert_feed_stream(src(), os.path.join(scratch, "af"), os.path.join(scratch, "ck3")))
+    af = spark.read.parquet(os.path.join(scratch, "af"))
+    assert af.exceptAll(vitals.sirs_alert_feed(events)).count() == 0 and af.count() == vitals.sirs_alert_feed(events).count()
+
+    run(sinks.refresh_monitor(src(), os.path.join(scratch, "st"), os.path.join(scratch, "act"), os.path.join(scratch, "ck4"), every=None))
+    act = spark.read.parquet(os.path.join(scratch, "act"))
+    assert act.exceptAll(vitals.active_sirs_alerts(events)).count() == 0
