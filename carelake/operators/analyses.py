@@ -9,11 +9,6 @@ from carelake.functions.exprs import count_if, money_avg, money_sum, pct_half_up
 from carelake.functions.ranking import competition_rank, running_totals
 
 
-def _one(df: DataFrame) -> DataFrame:
-    """Attach a constant join key to a one-row result."""
-    return df.withColumn("_one", F.lit(1))
-
-
 def readmission_drivers(readmits: DataFrame, k: int = 5) -> DataFrame:
     """Top index diagnoses by readmissions at the facility with the highest readmission rate."""
     fac = readmits.groupBy("index_facility").agg(
@@ -50,8 +45,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float]) -> DataFrame:
     """
     hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     run = running_totals(hist, value, ["_n"])
-    total = _one(hist.agg(F.sum("_n").alias("_total")))
-    j = run.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    j = run.withColumn("_total", hist.agg(F.sum("_n")).scalar())
     aggs = []
     for i, p in enumerate(probs):
         pos = F.lit(1.0) + F.lit(p) * (F.col("_total") - 1)
@@ -68,9 +62,8 @@ def charge_outliers(patient_360_df: DataFrame) -> DataFrame:
     """Patients whose total charges exceed Q3 + 1.5 IQR, ranked by charges."""
     vals = patient_360_df.where(F.col("total_charges").isNotNull()).select("patient_id", "total_charges")
     q = exact_quantiles(vals, "total_charges", [0.25, 0.75])
-    fence = _one(q.select((F.col("q_1") + 1.5 * (F.col("q_1") - F.col("q_0"))).alias("fence")))
-    out = vals.withColumn("_one", F.lit(1)).join(F.broadcast(fence), "_one").where(
-        F.col("total_charges") > F.col("fence")).drop("_one")
+    fence = q.select(F.col("q_1") + 1.5 * (F.col("q_1") - F.col("q_0"))).scalar()
+    out = vals.withColumn("fence", fence).where(F.col("total_charges") > F.col("fence"))
     ranked = competition_rank(out, "total_charges", descending=True, name="charge_rank")
     return ranked.select("patient_id", "total_charges", "fence", "charge_rank")
 
@@ -84,9 +77,8 @@ def diagnosis_resource_use(encounters: DataFrame) -> DataFrame:
         money_sum("total_charges").alias("total_charges"),
         F.avg("length_of_stay_days").alias("avg_los"),
     )
-    overall = _one(inp.agg(F.avg("length_of_stay_days").alias("_mean")))
-    g = g.withColumn("_one", F.lit(1)).join(F.broadcast(overall), "_one").withColumn(
-        "los_vs_mean", F.col("avg_los") - F.col("_mean")).drop("_one", "_mean")
+    overall = inp.agg(F.avg("length_of_stay_days")).scalar()
+    g = g.withColumn("los_vs_mean", F.col("avg_los") - overall)
     g = competition_rank(g, "bed_days", name="bed_days_rank")
     g = competition_rank(g, "total_charges", name="charges_rank")
     return g.select("primary_diagnosis_code", "primary_diagnosis_description", "stays", "bed_days", "total_charges",
@@ -187,8 +179,7 @@ def segment_share(patients: DataFrame, claims: DataFrame) -> DataFrame:
     """Counts and shares: insurance mix, claim status mix, high-risk share per insurance."""
     def shares(df: DataFrame, by: str, label: str) -> DataFrame:
         g = df.groupBy(F.col(by).alias("segment")).agg(F.count(F.lit(1)).alias("count"))
-        total = _one(df.agg(F.count(F.lit(1)).alias("_all")))
-        j = g.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+        j = g.withColumn("_all", df.agg(F.count(F.lit(1))).scalar())
         return j.select(F.lit(label).alias("segmentation"), "segment", "count",
                         pct_half_up("count", "_all", 1).alias("share_pct"))
     high = patients.groupBy(F.col("insurance_type").alias("segment")).agg(

@@ -93,8 +93,7 @@ def _clamp01(c: Column) -> Column:
 
 def adjusted_accuracy(summary: DataFrame, calibration: DataFrame) -> DataFrame:
     """Pass rate corrected for the judge's error rates, with a +/- (1 - accuracy) range."""
-    cal = F.broadcast(calibration.select("tpr", "fpr", "accuracy").withColumn("_one", F.lit(1)))
-    j = summary.withColumn("_one", F.lit(1)).join(cal, "_one")
+    j = summary.withColumns({c: calibration.select(c).scalar() for c in ("tpr", "fpr", "accuracy")})
     obs = F.col("pass_rate")
     adj = F.when(F.col("tpr") > F.col("fpr"), _clamp01((obs - F.col("fpr")) / (F.col("tpr") - F.col("fpr")))).otherwise(obs)
     j = j.select("run_id", obs.alias("observed"), adj.alias("adjusted"), "accuracy")

@@ -215,8 +215,7 @@ def readmission_training(index: DataFrame, patients: DataFrame, conditions: Data
 def class_balance(training: DataFrame) -> DataFrame:
     """Rows and share per label."""
     g = training.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
-    total = training.agg(F.count(F.lit(1)).alias("_all")).withColumn("_one", F.lit(1))
-    return g.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").select(
+    return g.withColumn("_all", training.agg(F.count(F.lit(1))).scalar()).select(
         "label", "rows", (F.col("rows") / F.col("_all")).alias("share"))
 
 

@@ -157,8 +157,8 @@ def evaluate_measures(model: StarSchema, measures: Sequence[str], by: Sequence[t
                                    *[result[c] for c in result.columns if c not in out_keys],
                                    *[agg[c] for c in agg.columns if c not in out_keys])
         else:
-            one = F.lit(1).alias("_one")
-            result = result.select("*", one).join(agg.select("*", one), "_one").drop("_one")
+            # Both are one-row results: attach the new measures as scalar subqueries.
+            result = result.select("*", *[agg.select(c).scalar().alias(c) for c in agg.columns])
     return result.select(*out_keys, *measures)
 
 

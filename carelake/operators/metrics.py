@@ -22,8 +22,7 @@ def score_histogram(scored: DataFrame, score: str, label: str) -> DataFrame:
 
 
 def _with_totals(hist: DataFrame) -> DataFrame:
-    totals = hist.agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N")).withColumn("_one", F.lit(1))
-    return hist.withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one").drop("_one")
+    return hist.withColumns({"_P": hist.agg(F.sum("pos")).scalar(), "_N": hist.agg(F.sum("neg")).scalar()})
 
 
 def threshold_counts(scored: DataFrame, score: str, label: str) -> DataFrame:

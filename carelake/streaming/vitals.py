@@ -111,11 +111,8 @@ def latest_vitals(events: DataFrame) -> DataFrame:
 
 def with_as_of(events: DataFrame, as_of=None) -> DataFrame:
     """Attach the reference time ``_as_of``: the given one or the latest event time."""
-    if as_of is None:
-        ref = events.agg(F.max("event_time").alias("_as_of"))
-    else:
-        ref = events.sparkSession.range(1).select(F.lit(as_of).cast("timestamp").alias("_as_of"))
-    return events.withColumn("_one", F.lit(1)).join(F.broadcast(ref.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    ref = events.agg(F.max("event_time")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
+    return events.withColumn("_as_of", ref)
 
 
 def last_minutes(events: DataFrame, minutes: int, as_of=None) -> DataFrame:
