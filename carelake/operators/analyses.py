@@ -288,3 +288,45 @@ def readmission_episodes(readmits: DataFrame, max_rounds: int = 64) -> DataFrame
     return members.select(
         F.col("node").alias("encounter_id"), first["node"].alias("episode_id"),
         F.count(F.lit(1)).over(w).alias("episode_size"), F.row_number().over(order).cast("int").alias("position"))
+
+
+def denial_reasons(claims: DataFrame) -> DataFrame:
+    """Denied claims per denial reason and payer type: count, billed amount and share of the
+    payer type's denials (percent, 1 decimal)."""
+    denied = claims.where(F.col("claim_status") == "Denied")
+    g = denied.groupBy("payer_type", "denial_reason").agg(
+        F.count(F.lit(1)).alias("denied_claims"), money_sum("claim_amount").alias("denied_billed"))
+    per_type = denied.groupBy(F.col("payer_type").alias("_pt")).agg(F.count(F.lit(1)).alias("_n"))
+    j = g.join(per_type, g["payer_type"].eqNullSafe(per_type["_pt"]), "left")
+    return j.select("payer_type", "denial_reason", "denied_claims", "denied_billed",
+                    pct_half_up("denied_claims", "_n", 1).alias("share_of_payer_denials_pct"))
+
+
+def sensor_glitches(vitals_df: DataFrame) -> DataFrame:
+    """Readings per facility and department, and how many carry a value outside its
+    plausible range (a likely sensor glitch), per measure and in total."""
+    from carelake.functions import codes
+    out = []
+    flags = []
+    for name, (lo, hi) in codes.VITAL_RANGES.items():
+        x = F.col(name)
+        bad = x.isNotNull() & ((x < lo) | (x > hi))
+        flags.append(bad)
+        out.append(count_if(bad).alias(f"{name}_glitches"))
+    anybad = flags[0]
+    for f in flags[1:]:
+        anybad = anybad | f
+    g = vitals_df.groupBy("facility_name", "department").agg(
+        F.count(F.lit(1)).alias("readings"), *out, count_if(anybad).alias("readings_with_glitch"))
+    return g.withColumn("glitch_pct", pct_half_up("readings_with_glitch", "readings", 2))
+
+
+def scorecard_calibration(scores: DataFrame, bins: int = 10) -> DataFrame:
+    """Observed readmission rate against the mean scorecard risk, per risk band of width
+    1 / ``bins`` (band 1 is [0, 0.1) for ten bins; the top band includes 1)."""
+    band = F.least(F.floor(F.col("readmission_risk_score") * bins), F.lit(bins - 1)).cast("int") + 1
+    g = scores.groupBy(band.alias("risk_band")).agg(
+        F.count(F.lit(1)).alias("stays"), F.sum("risk_points").alias("_pts"),
+        F.sum("actual_readmission").cast("long").alias("readmissions"))
+    return g.select("risk_band", "stays", (F.col("_pts") / (F.col("stays") * 100.0)).alias("mean_predicted"),
+                    (F.col("readmissions") / F.col("stays")).alias("observed_rate"), "readmissions")

@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import features, metrics, ml
+from carelake.operators import analyses, features, metrics, ml
 from carelake.plans.layers import Layers, publish
 from carelake.session import checkpoint_root
 
@@ -153,3 +153,7 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.risk_tier_summary(rule_based_risk(spark, data_dir))
+
+
+def scorecard_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.scorecard_calibration(rule_based_risk(spark, data_dir))

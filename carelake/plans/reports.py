@@ -140,3 +140,11 @@ def cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.readmission_episodes(Layers(spark, data_dir).readmissions)
+
+
+def denial_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.denial_reasons(Layers(spark, data_dir).claims)
+
+
+def sensor_glitches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.sensor_glitches(Layers(spark, data_dir).vitals)
