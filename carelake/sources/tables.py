@@ -83,7 +83,12 @@ def save_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: Seq
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
     if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
+        if spark.catalog.getTable(name).tableType == "EXTERNAL":
+            # Re-point the catalog entry; dropping an external table leaves its files alone.
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.catalog.createTable(name, path=location, source=fmt)
+        else:
+            spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=location, source=fmt)
     return spark.read.format(fmt).load(location)

@@ -119,3 +119,15 @@ def test_alos_single_row_group_has_null_stddev(spark):
     out = {r.facility_name: r for r in gold.alos(enc).collect()}
     assert out["F1"].admission_count == 2 and out["F1"].avg_los == 4.0 and out["F1"].stddev_los == 1.4
     assert out["F2"].stddev_los is None and out["F2"].min_los == 2
+
+
+def test_layers_can_read_published_silver(spark, sf0001, scratch):
+    from carelake.sources.tables import save_table
+    fresh = Layers(spark, sf0001)
+    for name in ["patients", "encounters", "conditions", "claims"]:
+        save_table(getattr(fresh, name), f"silver_{name}", path=f"{scratch}/silver_{name}")
+    stored = Layers(spark, sf0001, silver_from=scratch)
+    a = fresh.readmissions.orderBy("index_encounter_id").collect()
+    b = stored.readmissions.orderBy("index_encounter_id").collect()
+    assert a == b and len(a) > 0
+    assert stored.patient_360.count() == fresh.patient_360.count()
