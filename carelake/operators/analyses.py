@@ -104,7 +104,7 @@ def payment_velocity(claims: DataFrame) -> DataFrame:
 def bed_occupancy(encounters: DataFrame, facilities: DataFrame) -> DataFrame:
     """Occupied inpatient beds per facility and day against licensed beds.
 
-    ``facilities`` is a fixed reference list (one row per facility), so it is broadcast.
+    ``facilities`` is a fixed lookup list (one row per facility), so it is broadcast.
     """
     stays = encounters.where((F.col("encounter_type") == "Inpatient") & F.col("encounter_date").isNotNull()
                              & (F.col("length_of_stay_days") >= 1))

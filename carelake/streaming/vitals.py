@@ -110,7 +110,7 @@ def latest_vitals(events: DataFrame) -> DataFrame:
 
 
 def with_as_of(events: DataFrame, as_of=None) -> DataFrame:
-    """Attach the reference time ``_as_of``: the given one or the latest event time."""
+    """Attach the as-of time ``_as_of``: the given one or the latest event time."""
     ref = events.agg(F.max("event_time")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
     return events.withColumn("_as_of", ref)
 
