@@ -268,7 +268,11 @@ def readmission_episodes(readmits: DataFrame, max_rounds: int = 64) -> DataFrame
     from carelake.session import checkpoint_root
     spark = readmits.sparkSession
     checkpoint_root(spark)
-    links = readmits.where(F.col("readmit_encounter_id").isNotNull()).select(
+    # A readmission starts after its index discharge, so with consistent dates every link
+    # moves forward in admission time and the links form trees. A link that would not (a
+    # discharge recorded before its admission) is left out, so no cycle can stall the jumps.
+    links = readmits.where(F.col("readmit_encounter_id").isNotNull()
+                           & ~(F.col("readmit_date") <= F.col("index_admission_date"))).select(
         F.col("index_encounter_id").alias("node"), F.col("readmit_encounter_id").alias("ptr"))
     targets = links.select(F.col("ptr").alias("node")).join(links.select("node"), "node", "left_anti").distinct()
     ptr = links.unionByName(targets.select("node", F.col("node").alias("ptr"))).checkpoint()
