@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import codes
-from carelake.functions.exprs import pct_half_up
 from carelake.operators import evaluation, measures, quality
 from carelake.plans.layers import Layers, publish
 from carelake.sources.tables import read_source

@@ -30,3 +30,19 @@ def test_bronze_manifest_is_idempotent(spark, sf0001):
     assert first == again and first["patients"][1] == 13
     assert spark.table("t_bronze_patients").count() == first["patients"][0]
     assert spark.table("t_bronze_patients").schema["zip_code"].dataType.simpleString() == "string"
+
+
+def test_ensure_append_and_read_table(spark, scratch):
+    from pyspark.sql.types import StructType
+
+    from carelake.sources.tables import append_records, ensure_table, read_table
+    v1 = StructType.fromDDL("patient_id STRING, heart_rate INT")
+    v2 = StructType.fromDDL("patient_id STRING, heart_rate INT, spo2_percent INT")
+    ensure_table(spark, "t_events", v1, location=os.path.join(scratch, "t_events"))
+    ensure_table(spark, "t_events", v1)  # a rerun changes nothing
+    ensure_table(spark, "t_events", v2)  # a new column is added
+    assert [f.name for f in spark.table("t_events").schema.fields] == ["patient_id", "heart_rate", "spo2_percent"]
+    out = append_records(spark, [("P1", 80, 97), ("P2", None, None)], v2, table="t_events")
+    out = append_records(spark, [("P3", 90, 95)], v2, table="t_events")
+    assert out.count() == 3
+    assert read_table(spark, "SELECT count(*) AS n FROM t_events WHERE heart_rate IS NOT NULL").first().n == 2
