@@ -1,9 +1,9 @@
 """Global ranks and running totals without a single-partition window.
 
-A window with no ``partitionBy`` moves every row to one task. Here rows are range-partitioned
-on the sort key instead: each partition computes its own running sums, the per-partition
-totals (one row per partition) give each partition its offset, and the two are added. The
-work and memory per task stay bounded by one partition of the data.
+A window with no ``partitionBy`` moves every row to one task. Here rows are put in ordered
+buckets of the sort key instead (boundaries from approximate quantiles): each bucket computes
+its own running sums, the per-bucket totals (one row per bucket) give each bucket its offset,
+and the two are added. The work and memory per task stay bounded by one bucket of the data.
 """
 
 from __future__ import annotations
@@ -14,26 +14,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _bucket(df: DataFrame, bucket_key: str, n: int, descending: bool) -> Column:
+    """Bucket number of each row: its key's place among ``n - 1`` quantile boundaries.
+
+    The boundaries are computed once (a few numbers) and applied as a pure function of the
+    key, so every plan branch that uses the buckets agrees on them, equal keys share a bucket
+    and bucket order follows key order.
+    """
+    probs = [i / n for i in range(1, n)]
+    bounds = sorted(set(df.approxQuantile(bucket_key, probs, 0.001))) if n > 1 else []
+    x = F.col(bucket_key)
+    if not bounds:
+        below = F.lit(0)
+    else:
+        below = F.size(F.filter(F.array(*[F.lit(v) for v in bounds]), lambda b: b < x))
+    last = len(bounds)
+    if descending:
+        return F.when(x.isNull(), F.lit(last + 1)).otherwise(F.lit(last) - below)
+    return F.when(x.isNull(), F.lit(-1)).otherwise(below)
+
+
 def running_totals(df: DataFrame, key: str, sums: Sequence[str], descending: bool = False,
                    partition_cols: Sequence[str] = (), num_partitions: int | None = None,
-                   inclusive: bool = True) -> DataFrame:
+                   inclusive: bool = True, bucket_key: str | None = None) -> DataFrame:
     """Add ``run_<col>``: the sum of ``col`` over rows ordered before (and, when ``inclusive``,
     at) each row by ``key`` within ``partition_cols``.
 
     Rows with equal (partition, key) must be pre-aggregated to one row when ties should share
-    a total. ``key`` must be orderable; ``descending`` reverses the order.
+    a total. ``key`` must be orderable; ``descending`` reverses the order; NULL keys come
+    first ascending and last descending. Buckets are taken from the numeric ``bucket_key``
+    (default ``key``), which must order rows consistently with ``key``.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_first()
     parts = list(partition_cols)
-    ranged = df.repartitionByRange(n, *[F.col(p) for p in parts], order).withColumn("_pid", F.spark_partition_id())
+    bucketed = df.withColumn("_pid", _bucket(df, bucket_key or key, n, descending))
     local_frame = (Window.partitionBy("_pid", *parts).orderBy(order)
                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumns({f"_loc_{s}": F.sum(s).over(local_frame) for s in sums})
-    totals = local.groupBy("_pid", *parts).agg(*[F.sum(s).alias(f"_tot_{s}") for s in sums])
+    local = bucketed.withColumns({f"_loc_{s}": F.sum(s).over(local_frame) for s in sums})
+    totals = bucketed.groupBy("_pid", *parts).agg(*[F.sum(s).alias(f"_tot_{s}") for s in sums])
     before = Window.partitionBy(*parts).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1) if parts \
         else Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per bucket (and partition value): small, so it is broadcast to the rows.
     offsets = totals.select("_pid", *parts, *[F.coalesce(F.sum(f"_tot_{s}").over(before), F.lit(0)).alias(f"_off_{s}") for s in sums])
     joined = local.join(F.broadcast(offsets), ["_pid", *parts], "left")
     out = {}
