@@ -60,7 +60,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float]) -> DataFrame:
 
 def charge_outliers(patient_360_df: DataFrame) -> DataFrame:
     """Patients whose total charges exceed Q3 + 1.5 IQR, ranked by charges."""
-    vals = patient_360_df.where(F.col("total_charges").isNotNull()).select("patient_id", "total_charges")
+    from carelake.session import materialize
+    vals = materialize(patient_360_df.where(F.col("total_charges").isNotNull()).select("patient_id", "total_charges"))
     q = exact_quantiles(vals, "total_charges", [0.25, 0.75])
     fence = q.select(F.col("q_1") + 1.5 * (F.col("q_1") - F.col("q_0"))).scalar()
     out = vals.withColumn("fence", fence).where(F.col("total_charges") > F.col("fence"))
@@ -77,8 +78,9 @@ def diagnosis_resource_use(encounters: DataFrame) -> DataFrame:
         money_sum("total_charges").alias("total_charges"),
         F.avg("length_of_stay_days").alias("avg_los"),
     )
+    from carelake.session import materialize
     overall = inp.agg(F.avg("length_of_stay_days")).scalar()
-    g = g.withColumn("los_vs_mean", F.col("avg_los") - overall)
+    g = materialize(g.withColumn("los_vs_mean", F.col("avg_los") - overall))
     g = competition_rank(g, "bed_days", name="bed_days_rank")
     g = competition_rank(g, "total_charges", name="charges_rank")
     return g.select("primary_diagnosis_code", "primary_diagnosis_description", "stays", "bed_days", "total_charges",

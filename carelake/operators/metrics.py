@@ -27,7 +27,8 @@ def _with_totals(hist: DataFrame) -> DataFrame:
 
 def threshold_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
     """Per distinct threshold t: TP and FP when predicting positive for score >= t."""
-    hist = score_histogram(scored, score, label)
+    from carelake.session import materialize
+    hist = materialize(score_histogram(scored, score, label))
     run = running_totals(hist, "threshold", ["pos", "neg"], descending=True)
     return _with_totals(run.withColumnsRenamed({"run_pos": "tp", "run_neg": "fp"}))
 

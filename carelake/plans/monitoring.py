@@ -148,3 +148,7 @@ def rolling_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return vitals.message_latency(read_source(spark, data_dir, "vital_messages"))
+
+
+def gateway_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vitals.gateway_duplicate_rate(read_source(spark, data_dir, "vital_messages"))

@@ -78,3 +78,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("carelake", os.path.relpath(full, root)))
     sc.addPyFile(archive)
     sc._carelake_shipped = True
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used for small intermediate results that several later steps read: they are computed
+    once, and a lost executor recomputes from the files rather than the whole lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

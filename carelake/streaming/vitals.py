@@ -259,3 +259,18 @@ def message_latency(raw: DataFrame, late_after_seconds: int = 60) -> DataFrame:
     return g.select("source", "messages", "valid_messages", (F.col("messages") - F.col("valid_messages")).alias("quarantined"),
                     "avg_delay_s", "p95_delay_s", "max_delay_s", "late_messages",
                     pct_half_up("late_messages", "valid_messages", 1).alias("late_pct"))
+
+
+def gateway_duplicate_rate(raw: DataFrame) -> DataFrame:
+    """Redelivered payloads per monitor gateway and hour of receipt.
+
+    A message is a redelivery when a message with a lower ``msg_id`` carried the same payload
+    text. The first delivery of each payload is found by one aggregation on the payload and
+    joined back, so no payload is compared with another.
+    """
+    first = raw.groupBy("value").agg(F.min("msg_id").alias("_first"))
+    flagged = raw.join(first, "value").select(
+        "source", F.date_trunc("hour", "received_at").alias("hour"), (F.col("msg_id") != F.col("_first")).alias("_dup"))
+    g = flagged.groupBy("source", "hour").agg(F.count(F.lit(1)).alias("messages"),
+                                             F.sum(F.col("_dup").cast("long")).alias("redeliveries"))
+    return g.withColumn("redelivery_pct", pct_half_up("redeliveries", "messages", 2))

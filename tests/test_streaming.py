@@ -97,3 +97,13 @@ def test_stream_sinks_equal_batch(spark, sf0001, scratch):
     run(sinks.refresh_monitor(src(), os.path.join(scratch, "st"), os.path.join(scratch, "act"), os.path.join(scratch, "ck4"), every=None))
     act = spark.read.parquet(os.path.join(scratch, "act"))
     assert act.exceptAll(vitals.active_sirs_alerts(events)).count() == 0
+
+
+def test_gateway_duplicate_rate_matches_brute_force(spark, sf0001):
+    raw = read_source(spark, sf0001, "vital_messages")
+    got = {(r.source, r.hour): (r.messages, r.redeliveries) for r in vitals.gateway_duplicate_rate(raw).collect()}
+    pdf = raw.toPandas().sort_values("msg_id")
+    pdf["dup"] = pdf.duplicated("value")
+    pdf["hour"] = pdf.received_at.dt.floor("h").dt.tz_localize(None)
+    want = {(s, h.to_pydatetime()): (len(g), int(g.dup.sum())) for (s, h), g in pdf.groupby(["source", "hour"])}
+    assert got == want and sum(v[1] for v in want.values()) > 0
