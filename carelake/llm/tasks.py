@@ -21,3 +21,8 @@ def in_batches(df: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.Recor
             yield from work(batch)
 
     return df.mapInArrow(run, schema)
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """Hint a broadcast of a narrow, stored DataFrame only if it is known to be small; else Spark shuffles it."""
+    return df.hint("broadcast") if df.count() <= most_rows else df

@@ -139,3 +139,9 @@ def minima(values: np.ndarray, bounds: np.ndarray, size: int, seed: int = 0) ->
         for k in range(size):
             out[full, k] = np.minimum.reduceat((values ^ salts[k]) * (salts[size + k] | np.uint64(1)), bounds[full])
     return out
+
+
+def distinct(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values of each group, and the groups' new bounds."""
+    groups = [np.unique(values[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+    return np.concatenate([np.zeros(0, values.dtype), *groups]), np.concatenate(([0], np.cumsum([len(g) for g in groups], dtype=np.int64)))
