@@ -120,24 +120,35 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Join the neighbours of lowest rank, leftmost first, until none can be joined."""
+def pair_ranks(ranks: dict[bytes, int]) -> dict[int, int]:
+    """For every two tokens that together are a third, ``left << 32 | right``: the rank of the third."""
+    out = {}
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if left is not None and right is not None:
+                out[left << 32 | right] = rank
+    return out
+
+
+def merge(piece: bytes, ranks: dict[bytes, int], pairs: dict[int, int]) -> list[int]:
+    """Join the neighbours of lowest rank, leftmost first, until none can be joined. Ranks are the ids."""
     if piece in ranks:
         return [ranks[piece]]
     if len(piece) > 200:
         return _merge_long(piece, ranks)
-    never = len(ranks)
-    parts = [piece[i:i + 1] for i in range(len(piece))]
-    joined = [ranks.get(piece[i:i + 2], never) for i in range(len(piece) - 1)]
+    never, find = 1 << 31, pairs.get
+    ids = [ranks[piece[i:i + 1]] for i in range(len(piece))]
+    joined = [find(a << 32 | b, never) for a, b in zip(ids, ids[1:])]
     while joined and (least := min(joined)) < never:
         i = joined.index(least)
-        parts[i] += parts.pop(i + 1)
-        del joined[i]
+        ids[i] = least
+        del ids[i + 1], joined[i]
         if i:
-            joined[i - 1] = ranks.get(parts[i - 1] + parts[i], never)
+            joined[i - 1] = find(ids[i - 1] << 32 | least, never)
         if i < len(joined):
-            joined[i] = ranks.get(parts[i] + parts[i + 1], never)
-    return [ranks[part] for part in parts]
+            joined[i] = find(least << 32 | ids[i + 1], never)
+    return ids
 
 
 def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -165,11 +176,11 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class Cache(dict):
     """Merged pieces: the ids of all of them in one array, and by piece where its own begin."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.ids, self.starts = ranks, array("i"), array("q", [0])
+    def __init__(self, ranks: dict[bytes, int], pairs: dict[int, int]):
+        self.ranks, self.pairs, self.ids, self.starts = ranks, pairs, array("i"), array("q", [0])
 
     def __missing__(self, piece: bytes) -> int:
-        self.ids.extend(merge(piece, self.ranks))
+        self.ids.extend(merge(piece, self.ranks, self.pairs))
         self.starts.append(len(self.ids))
         self[piece] = len(self.starts) - 2
         return self[piece]
@@ -185,7 +196,7 @@ class Codec:
     """Encodes and decodes batches by one vocabulary. At most ``keep`` merged pieces stay cached between chunks."""
 
     def __init__(self, ranks: dict[bytes, int], keep: int = 500_000):
-        self.ranks, self.keep, self.cache = ranks, keep, Cache(ranks)
+        self.keep, self.cache = keep, Cache(ranks, pair_ranks(ranks))
         tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
@@ -197,7 +208,7 @@ class Codec:
         """For runs of texts: first, end, ids, and where in the text's bytes each token ends."""
         for first, end, texts in chunks(texts_of(column)):
             if len(self.cache) > self.keep:
-                self.cache = Cache(self.ranks)
+                self.cache = Cache(self.cache.ranks, self.cache.pairs)
             starts = piece_starts(texts.data, texts.bounds)
             data, cuts = texts.data.tobytes(), [*starts.tolist(), len(texts.data)]
             which = np.fromiter(map(self.cache.__getitem__, map(data.__getitem__, map(slice, cuts, cuts[1:]))), np.int64, len(starts))
