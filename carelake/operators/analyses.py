@@ -259,7 +259,7 @@ def cohort_outcomes(readmits: DataFrame, pop_health: DataFrame, patients: DataFr
     return g
 
 
-def readmission_episodes(readmits: DataFrame, max_rounds: int = 64) -> DataFrame:
+def readmission_episodes(readmits: DataFrame) -> DataFrame:
     """Group inpatient stays linked by successive readmissions into episodes.
 
     Every stay links to at most one later stay (its first readmission), so each episode is
@@ -278,7 +278,7 @@ def readmission_episodes(readmits: DataFrame, max_rounds: int = 64) -> DataFrame
         F.col("index_encounter_id").alias("node"), F.col("readmit_encounter_id").alias("ptr"))
     targets = links.select(F.col("ptr").alias("node")).join(links.select("node"), "node", "left_anti").distinct()
     ptr = links.unionByName(targets.select("node", F.col("node").alias("ptr"))).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = ptr.alias("a").join(ptr.alias("b"), F.col("a.ptr") == F.col("b.node"), "left").select(
             F.col("a.node").alias("node"), F.coalesce(F.col("b.ptr"), F.col("a.ptr")).alias("ptr"),
             (F.col("b.ptr").isNotNull() & (F.col("b.ptr") != F.col("a.ptr"))).alias("_moved")).checkpoint()

@@ -28,7 +28,7 @@ def _caught_up(progress: dict | None) -> bool:
     return all(done(src) for src in progress["sources"])
 
 
-def _finish(query, timeout_s: float = 3600.0) -> None:
+def _finish(query) -> None:
     """Run a streaming query until everything present has been processed, then stop it.
 
     With a processing-time trigger, ``processAllAvailable`` would wait for the next trigger
@@ -36,8 +36,7 @@ def _finish(query, timeout_s: float = 3600.0) -> None:
     batch has reached the latest offset of every source.
     """
     import time
-    deadline = time.monotonic() + timeout_s
-    while query.isActive and time.monotonic() < deadline:
+    while query.isActive:
         if _caught_up(query.lastProgress):
             break
         time.sleep(0.1)

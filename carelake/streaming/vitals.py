@@ -150,13 +150,13 @@ def patient_vitals_trend(events: DataFrame, patient_id: str = "P000000001") -> D
 def department_census(events: DataFrame, as_of=None, minutes: int = 5, approximate: bool = False) -> DataFrame:
     """Patients, alerting and hypoxic patients, mean HR and SpO2 per facility and department.
 
-    ``approximate`` uses HyperLogLog++ sketches (about 1% error), which merge map-side and
-    keep no per-patient state; exact counts are the default.
+    ``approximate`` uses HyperLogLog sketches (about 1% error, exact for small groups), which merge
+    map-side and keep no per-patient state; exact counts are the default.
     """
     recent = last_minutes(events, minutes, as_of)
     if approximate:
         def distinct(c: Column) -> Column:
-            return F.approx_count_distinct(c, 0.01)
+            return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, 14)), F.lit(0))
     else:
         def distinct(c: Column) -> Column:
             return F.countDistinct(c)
