@@ -121,7 +121,8 @@ def rule_judge(answers: DataFrame, tolerance: float = 0.01) -> DataFrame:
     a_nums = F.transform(F.regexp_extract_all(act, F.lit(NUMBER), 0), lambda s: F.regexp_replace(s, ",", "").cast("double"))
     def close(x: Column, y: Column) -> Column:
         return F.abs(x - y) <= F.lit(tolerance) * F.greatest(F.abs(x), F.lit(1e-9))
-    nums_ok = F.forall(e_nums, lambda x: F.exists(a_nums, lambda y: close(x, y)))
+    matched = F.aggregate(a_nums, F.lit(0), lambda n, y: n + F.when(close(F.get(e_nums, n), y), 1).otherwise(0))
+    nums_ok = matched == F.size(e_nums)
     items = F.filter(F.transform(F.split(exp, r"\n|;"),
                                  lambda s: F.lower(F.regexp_replace(F.regexp_replace(s, r"[^A-Za-z0-9 ]", " "), WS, ""))),
                      lambda s: F.length(s) > 0)

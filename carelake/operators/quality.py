@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, TimestampType, DateType
@@ -44,32 +46,34 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def quality_summary(tables: Mapping[str, DataFrame | None]) -> DataFrame:
     """Per table rows, columns, columns with NULLs, worst null percent and a status.
 
-    A table given as ``None`` (it could not be read) still gets a row, marked critical.
+    Each table is read here, on its own. One given as ``None`` or with files that cannot be read
+    still gets a row, marked critical.
     """
-    out = None
-    spark = None
+    spark = next((df.sparkSession for df in tables.values() if df is not None), None)
+    if spark is None:
+        raise ValueError("none of the tables could be opened")
+    rows = []
     for name, df in tables.items():
-        if df is None:
-            continue
-        spark = df.sparkSession
-        u = _unpivot_counts(df, name).withColumn("_pct", pct_half_up("null_count", "rows", 1))
-        s = u.groupBy("table_name").agg(
-            F.first("rows").cast("long").alias("row_count"), F.count(F.lit(1)).cast("int").alias("column_count"),
-            count_if(F.col("null_count") > 0).cast("int").alias("columns_with_nulls"),
-            F.coalesce(F.max(F.when(F.col("null_count") > 0, F.col("_pct"))), F.lit(0.0)).alias("max_null_pct"))
-        out = s if out is None else out.unionByName(s)
-    missing = [n for n, df in tables.items() if df is None]
-    if missing and spark is not None:
-        bad = spark.createDataFrame([(n,) for n in missing], "table_name string").select(
-            "table_name", F.lit(None).cast("long").alias("row_count"), F.lit(None).cast("int").alias("column_count"),
-            F.lit(None).cast("int").alias("columns_with_nulls"), F.lit(None).cast("double").alias("max_null_pct"))
-        out = bad if out is None else out.unionByName(bad)
+        try:
+            rows.append(tuple(_health(name, df).first()) if df is not None else (name, None, None, None, None))
+        except (PySparkException, Py4JJavaError):
+            rows.append((name, None, None, None, None))
+    out = spark.createDataFrame(rows, "table_name string, row_count long, column_count int, columns_with_nulls int, max_null_pct double")
     m = F.col("max_null_pct")
     status = (F.when(m.isNull(), "critical").when(m < codes.TABLE_OK_BELOW, "ok")
               .when(m < codes.TABLE_WARNING_BELOW, "warning").otherwise("critical"))
     return out.withColumn("status", status)
 
 
+def _health(name: str, df: DataFrame) -> DataFrame:
+    """One row with the counts of a table."""
+    u = _unpivot_counts(df, name).withColumn("_pct", pct_half_up("null_count", "rows", 1))
+    return u.groupBy("table_name").agg(
+        F.first("rows").cast("long").alias("row_count"), F.count(F.lit(1)).cast("int").alias("column_count"),
+        count_if(F.col("null_count") > 0).cast("int").alias("columns_with_nulls"),
+        F.coalesce(F.max(F.when(F.col("null_count") > 0, F.col("_pct"))), F.lit(0.0)).alias("max_null_pct"))
+
+
 def orphan_keys(checks: Sequence[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
     """Distinct child keys with no parent, per named check (child, key, parent, key).
 

@@ -58,7 +58,7 @@ def vitals_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_folder(spark, "vitals_stream_dedup")
     q = sinks.dedup_vitals_stream(sinks.read_messages_stream(spark, data_dir), f"{base}/events", f"{base}/_checkpoint")
     _finish(q)
-    return sinks.read_batches(spark, f"{base}/events").select(*vitals.DEDUP_COLUMNS)
+    return sinks.read_deduplicated(spark, f"{base}/events")
 
 
 def latest_vitals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,8 +57,8 @@ RAW_SCHEMAS_DDL = {
 # The payload of one bedside-monitor message.
 VITAL_EVENT_DDL = (
     "patient_id STRING, facility_name STRING, department STRING, condition STRING, "
-    "timestamp STRING, heart_rate INT, systolic_bp INT, diastolic_bp INT, temperature_f DOUBLE, "
-    "respiratory_rate INT, spo2_percent INT, pain_level INT, sirs_criteria_met INT, sirs_alert BOOLEAN"
+    "timestamp STRING, heart_rate DOUBLE, systolic_bp DOUBLE, diastolic_bp DOUBLE, temperature_f DOUBLE, "
+    "respiratory_rate DOUBLE, spo2_percent DOUBLE, pain_level DOUBLE, sirs_criteria_met DOUBLE, sirs_alert BOOLEAN"
 )
 
 # Structured model replies.

@@ -23,14 +23,16 @@ EVENT_COLUMNS = ["msg_id", "received_at", "patient_id", "facility_name", "depart
                  "pain_level", "sirs_criteria_met", "sirs_alert"]
 
 
-# A payload is an object whose patient_id holds a JSON string. from_json reads a numeric
-# patient_id as text, so the raw text is also checked for a quoted value after the key.
+# A payload is one object whose patient_id holds a JSON string. from_json ignores text after an
+# object but not after an array's element, so the payload is read as the only element of an array.
+# It also reads a numeric patient_id as text, so the raw text is checked for a quoted value after the key.
 OBJECT_TEXT = r"^\s*\{"
 STRING_PATIENT_ID = r'"patient_id"\s*:\s*"'
 
 
 def _decoded(raw: DataFrame, *extra: str) -> DataFrame:
-    j = F.from_json(F.col("value"), VITAL_EVENT_DDL)
+    read = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), f"ARRAY<STRUCT<{VITAL_EVENT_DDL}>>")
+    j = F.when(F.size(read) == 1, F.get(read, F.lit(0)))
     return raw.select("msg_id", "received_at", "value", *extra, j.alias("_j"))
 
 
@@ -49,8 +51,10 @@ def parse_vitals(raw: DataFrame, keep_value: bool = False) -> tuple[DataFrame, D
     valid = d.where("_ok").select(
         "msg_id", "received_at", *(["value"] if keep_value else []), *[F.col(f"_j.{c}").alias(c) for c in ["patient_id", "facility_name", "department", "condition"]],
         iso_utc_timestamp(F.col("_j.timestamp")).alias("event_time"),
-        *[F.col(f"_j.{c}").alias(c) for c in ["heart_rate", "systolic_bp", "diastolic_bp", "temperature_f",
-                                              "respiratory_rate", "spo2_percent", "pain_level", "sirs_criteria_met", "sirs_alert"]])
+        *[F.col(f"_j.{c}").try_cast("int").alias(c) for c in ["heart_rate", "systolic_bp", "diastolic_bp"]],
+        F.col("_j.temperature_f").alias("temperature_f"),
+        *[F.col(f"_j.{c}").try_cast("int").alias(c) for c in ["respiratory_rate", "spo2_percent", "pain_level", "sirs_criteria_met"]],
+        F.col("_j.sirs_alert").alias("sirs_alert"))
     quarantine = d.where(~F.col("_ok")).select("msg_id", "received_at", F.col("value").alias("raw_value"))
     return valid, quarantine
 

@@ -38,9 +38,12 @@ def test_rule_judge(spark):
             ("A3", "r", "q", "1. P9\n2. P15", "P9 then P15", "yes", None),
             ("A4", "r", "q", "1. P9\n2. P15", "P15, P9", "no", None),
             ("A5", "r", "q", "Valemont", "I could not find that information.", "no", None),
-            ("A6", "r", "q", "Valemont", None, "no", None)]
+            ("A6", "r", "q", "Valemont", None, "no", None),
+            ("A7", "r", "q", "1. 42\n2. 17", "17, 42", "no", None),
+            ("A8", "r", "q", "Medicare 5.1, Medicaid 7.2", "Medicare 7.2, Medicaid 5.1", "no", None),
+            ("A9", "r", "q", "Medicare 5.1, Medicaid 7.2", "In 2025: Medicare 5.1, Medicaid 7.2", "yes", None)]
     got = {r.answer_id: r.judge_reply for r in evaluation.rule_judge(_answers(spark, rows)).collect()}
-    assert got == {"A1": "Yes", "A2": "No", "A3": "Yes", "A4": "No", "A5": "No", "A6": "No"}
+    assert got == {"A1": "Yes", "A2": "No", "A3": "Yes", "A4": "No", "A5": "No", "A6": "No", "A7": "No", "A8": "No", "A9": "Yes"}
 
 
 def test_format_answer_shapes(spark):

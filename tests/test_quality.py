@@ -1,3 +1,5 @@
+import os
+
 from carelake.operators import quality
 
 
@@ -45,3 +47,15 @@ def test_validity_and_footprint(spark):
     assert v == {("duplicate_key", "patient_id"): 1, ("out_of_range", "age"): 2, ("out_of_range", "risk_score"): 1}
     fp = {r.column_name: r for r in quality.column_footprint({"patients": pats}).collect()}
     assert fp["patient_id"].bytes == 6 and fp["patient_id"].distinct_values == 2 and fp["age"].bytes == 16
+
+
+def test_damaged_table_gets_its_own_row(spark, scratch):
+    good = spark.range(5)
+    good.coalesce(1).write.parquet(f"{scratch}/bad")
+    damaged = spark.read.parquet(f"{scratch}/bad")
+    for name in os.listdir(f"{scratch}/bad"):
+        if name.endswith(".parquet"):
+            with open(f"{scratch}/bad/{name}", "wb") as file:  # deliberately corrupted for the test
+                file.write(b"not a parquet file")
+    got = {r.table_name: (r.row_count, r.status) for r in quality.quality_summary({"good": good, "bad": damaged}).collect()}
+    assert got == {"good": (5, "ok"), "bad": (None, "critical")}

@@ -43,11 +43,16 @@ def test_parse_rules(spark):
         (5, '{"patient_id": "", "timestamp": "2026-03-31T06:00:05Z"}'),
         (6, '{"patient_id": 7, "timestamp": "2026-03-31T06:00:05Z"}'),
         (7, '[1, 2]'),
+        (8, '{"patient_id": "P1", "timestamp": "2026-03-31T06:00:05Z"} trailing'),
+        (9, '{"patient_id": "P1", "timestamp": "2026-03-31T06:00:05Z"}, {}'),
+        (10, '{"patient_id": "P1", "timestamp": "2026-03-31T06:00:05Z", "heart_rate": 88.0, "pain_level": 1e30} '),
+        (11, None),
     ]
     raw = spark.createDataFrame([(i, None, "gw", v) for i, v in rows], "msg_id long, received_at timestamp, source string, value string")
     valid, bad = vitals.parse_vitals(raw)
     got = {r.msg_id: r for r in valid.collect()}
-    assert set(got) == {1, 2} and sorted(r.msg_id for r in bad.collect()) == [3, 4, 5, 6, 7]
+    assert set(got) == {1, 2, 10} and sorted(r.msg_id for r in bad.collect()) == [3, 4, 5, 6, 7, 8, 9, 11]
+    assert got[10].heart_rate == 88 and got[10].pain_level is None
     assert got[1].heart_rate == 95 and got[1].temperature_f == 98.0 and got[2].heart_rate is None
 
 
@@ -82,7 +87,7 @@ def test_stream_sinks_equal_batch(spark, sf0001, scratch):
     def src():
         return sinks.read_messages_stream(spark, sf0001)
     run(sinks.dedup_vitals_stream(src(), os.path.join(scratch, "dd"), os.path.join(scratch, "ck1")))
-    dd = sinks.read_batches(spark, os.path.join(scratch, "dd")).select(*vitals.DEDUP_COLUMNS)
+    dd = sinks.read_deduplicated(spark, os.path.join(scratch, "dd"))
     want = vitals.dedup_events(vitals.parse_vitals(raw, keep_value=True)[0])
     assert dd.count() == want.count() and dd.exceptAll(want).count() == 0
 
@@ -107,3 +112,32 @@ def test_gateway_duplicate_rate_matches_brute_force(spark, sf0001):
     pdf["hour"] = pdf.received_at.dt.floor("h").dt.tz_localize(None)
     want = {(s, h.to_pydatetime()): (len(g), int(g.dup.sum())) for (s, h), g in pdf.groupby(["source", "hour"])}
     assert got == want and sum(v[1] for v in want.values()) > 0
+
+
+def _batches(spark, folder, batches):
+    """Store made-up messages (id, payload), one file for each batch, and stream them file by file."""
+    import datetime as dt
+    for rows in batches:
+        spark.createDataFrame([(i, dt.datetime(2026, 3, 31, 6, i), "gw", v) for i, v in rows],
+                              "msg_id long, received_at timestamp, source string, value string").coalesce(1).write.mode("append").parquet(folder)
+    return sinks.read_messages_stream(spark, folder, name="part-", max_files_per_trigger=1)
+
+
+READING = '{"patient_id": "%s", "timestamp": "2026-03-31T06:0%d:00Z", "sirs_alert": true}'
+
+
+def test_copy_with_a_lower_id_in_a_later_batch_takes_the_place(spark, scratch):
+    src = _batches(spark, f"{scratch}/in", [[(9, READING % ("P1", 1)), (3, READING % ("P2", 1))], [(2, READING % ("P1", 1)), (5, READING % ("P2", 1))]])
+    q = sinks.dedup_vitals_stream(src, f"{scratch}/out", f"{scratch}/ck")
+    q.processAllAvailable()
+    q.stop()
+    assert sorted((r.msg_id, r.patient_id) for r in sinks.read_deduplicated(spark, f"{scratch}/out").collect()) == [(2, "P1"), (3, "P2")]
+
+
+def test_monitor_survives_batches_without_valid_events(spark, scratch):
+    for name, batches, want in (("none", [[(1, "broken")]], []), ("some", [[(1, "broken")], [(2, READING % ("P1", 2))], [(3, "broken")]], ["P1"])):
+        src = _batches(spark, f"{scratch}/{name}", batches)
+        q = sinks.refresh_monitor(src, f"{scratch}/{name}-store", f"{scratch}/{name}-now", f"{scratch}/{name}-ck", every=None)
+        q.processAllAvailable()
+        q.stop()
+        assert [r.patient_id for r in spark.read.parquet(f"{scratch}/{name}-now").collect()] == want
