@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# What a secret's name is set to: all between two quotes, or else up to a space, quote, comma or semicolon.
+SECRET = r"""(?:"(?:[^"\\\r\n]|\\.){6,}+"|'(?:[^'\\\r\n]|\\.){6,}+'|["']?[^\s"',;]{6,}+)"""
 # Kinds in the order in which spans at the same place are listed: what must be in a text, the pattern, the
 # score of a confirmed span, and words that make it likelier when one of them is close before it.
 # Possessive repeats (++) keep the time linear in the length of a text.
@@ -15,7 +17,7 @@ KINDS = {
     "phone": ("+", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, "phone|tel|call|mobile|fax|whatsapp"),
     "iban": ("", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", 0.9, "iban|bank|account|konto|transfer"),
     "ssn": ("-", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.4, "ssn|social|security"),
-    "secret": ("=", r"(?<![A-Za-z0-9])(?:password|passwd|pwd|secret|token|api_?key)\x20?[=:]\x20?[^\s\"',;]{6,200}", 0.7, "login|user|export|config"),
+    "secret": ("", rf"(?i)(?<![A-Za-z0-9])(?:password|passwd|pwd|secret|token|api_?key)[\"']?\x20?[=:]\x20?{SECRET}", 0.7, "login|user|export|config"),
 }
 ALWAYS = ("email", "ip", "card", "phone")
 BEFORE = 40

@@ -45,3 +45,13 @@ def test_checksums_context_and_redaction(spark):
     clean = {r.doc_id: r for r in redact(docs).collect()}
     assert clean[7].text == "[SECRET] end" and clean[9].text is None and clean[11].text == TEXTS[11] and clean[4].text.startswith("IBAN [IBAN] and GB82")
     assert redact(docs).columns == docs.columns and redact(docs.limit(0)).count() == 0
+
+
+def test_secrets_in_all_spellings_leave_nothing_behind(spark):
+    # Made-up secrets.
+    value = "04dbebab91ab"
+    texts = [f'token = "{value}" end', f"TOKEN = '{value}' end", f"Api_Key={value} end", f"password: {value} end", f'{{"password": "{value}"}} end',
+             f"secret={value * 40} end", f'secret="{value * 4000}" end', f'pwd="{value}, \\"{value} {value}" end', f'token="{value} end']
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in redact(docs).orderBy("doc_id").collect()]
+    assert clean == ["[SECRET] end"] * 4 + ['{"[SECRET]} end'] + ["[SECRET] end"] * 4
