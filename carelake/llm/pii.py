@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 # What a secret's name is set to: all between two quotes, or else up to a space, quote, comma or semicolon.
 SECRET = r"""(?:"(?:[^"\\\r\n]|\\.){6,}+"|'(?:[^'\\\r\n]|\\.){6,}+'|["']?[^\s"',;]{6,}+)"""
+# Countries by the length of their IBANs, those included that use them without being in the registry.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+# Takes the country only and looks ahead for the rest, so that another IBAN can begin within one that proves invalid.
+IBAN = "(?<![A-Za-z0-9])(?=((?:{})(?![A-Za-z0-9])))[A-Z]{{2}}".format("|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items()))
 # Kinds in the order in which spans at the same place are listed: what must be in a text, the pattern, the
 # score of a confirmed span, and words that make it likelier when one of them is close before it.
 # Possessive repeats (++) keep the time linear in the length of a text.
@@ -15,7 +24,7 @@ KINDS = {
     "ip": (".", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.6, "ip|address|host|server|login"),
     "card": ("", r"[0-9](?:[\x20-]?[0-9])++", 0.8, "card|visa|master|amex|credit|debit|pay"),
     "phone": ("+", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, "phone|tel|call|mobile|fax|whatsapp"),
-    "iban": ("", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", 0.9, "iban|bank|account|konto|transfer"),
+    "iban": ("", IBAN, 0.9, "iban|bank|account|konto|transfer"),
     "ssn": ("-", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.4, "ssn|social|security"),
     "secret": ("", rf"(?i)(?<![A-Za-z0-9])(?:password|passwd|pwd|secret|token|api_?key)[\"']?\x20?[=:]\x20?{SECRET}", 0.7, "login|user|export|config"),
 }
@@ -46,11 +55,12 @@ def is_valid(kind: str, value: Column) -> Column:
 def spans_of(kind: str, text: Column, values: Column) -> Column:
     """Where the valid ``values``, all matches of the kind's pattern, lie in ``text``, with their scores."""
     _, pattern, score, words = KINDS[kind]
+    taken = lambda value: F.lit(2) if kind == "iban" else F.length(value)
     found = F.aggregate(
         F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(values)).alias("gap"), values.alias("value")),
         F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans")),
         lambda done, next_: F.struct(
-            (done["at"] + F.length(next_["gap"]) + F.length(next_["value"])).alias("at"),
+            (done["at"] + F.length(next_["gap"]) + taken(next_["value"])).alias("at"),
             F.concat(done["spans"], F.array(F.struct(
                 (done["at"] + F.length(next_["gap"])).alias("start"),
                 (done["at"] + F.length(next_["gap"]) + F.length(next_["value"])).alias("end"),
@@ -65,7 +75,7 @@ def spans_of(kind: str, text: Column, values: Column) -> Column:
 def find_personal_data(docs: DataFrame, text: str = "text", least_score: float = 0.6, into: str = "personal_data") -> DataFrame:
     """Add an array of (start, rank, end, kind, score), ordered by start and kind; positions count code points, the end is exclusive.
 
-    Matches of a kind are leftmost and do not overlap; those of different kinds may. Spans that fail
+    Matches of a kind are leftmost and do not overlap, except for IBANs; those of different kinds may. Spans that fail
     their checksum or form are dropped. Of the kinds in ``ALWAYS`` every valid span stays, of others
     those that reach ``least_score`` with the words up to 40 code points before them. Null and empty texts
     have an empty array. Rows and other columns stay as they are.
@@ -74,8 +84,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", least_score: float =
     none = F.array().cast("array<string>")
     columns = docs.columns
     matched = docs.withColumn(f"{into}_matches", F.struct(*(
-        (F.when(F.contains(body, F.lit(needs)), F.regexp_extract_all(body, F.lit(pattern), F.lit(0))).otherwise(none) if needs
-         else F.regexp_extract_all(body, F.lit(pattern), F.lit(0))).alias(kind)
+        (F.when(F.contains(body, F.lit(needs)), F.regexp_extract_all(body, F.lit(pattern), F.lit(int(kind == "iban")))).otherwise(none) if needs
+         else F.regexp_extract_all(body, F.lit(pattern), F.lit(int(kind == "iban")))).alias(kind)
         for kind, (needs, pattern, _, _) in KINDS.items())))
     parts = []
     for kind in KINDS:

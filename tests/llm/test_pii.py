@@ -55,3 +55,14 @@ def test_secrets_in_all_spellings_leave_nothing_behind(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     clean = [r.text for r in redact(docs).orderBy("doc_id").collect()]
     assert clean == ["[SECRET] end"] * 4 + ['{"[SECRET]} end'] + ["[SECRET] end"] * 4
+
+
+def test_iban_ends_at_the_length_of_its_country(spark):
+    # Invented sentences around sample account numbers.
+    texts = ["DE89 3704 0044 0532 0130 00 BIC COBADEFF", "DE89370400440532013000 EUR 50", "DE89 3704 0044 0532 0130 00 50 EUR", "BE20 DE89 3704 0044 0532 0130 00",
+             "NO93 8601 1117 947 GB82 WEST 1234 5698 7654 32 A1", "DE88 3704 0044 0532 0130 00 BIC", "DE893704004405320130001"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_personal_data(docs).orderBy("doc_id").collect()
+    ibans = [[texts[r.doc_id][s.start:s.end] for s in r.personal_data if s.kind == "iban"] for r in found]
+    german = "DE89 3704 0044 0532 0130 00"
+    assert ibans == [[german], [german.replace(" ", "")], [german], [german], ["NO93 8601 1117 947", "GB82 WEST 1234 5698 7654 32"], [], []]
