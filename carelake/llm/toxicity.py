@@ -2,7 +2,8 @@
 
 A first transducer turns words into symbols (insult, threat, target, negation, reporting verb, clause end). Three more
 read these symbols: each remembers for a clause whether something was negated, reported, or aimed at someone. Composed,
-they are one automaton, which writes a match for every insult or threat in the state that its clause has reached.
+they are one automaton, which writes a match for every insult in the state that its clause has reached. Threats are
+held until their clause ends, as their target mostly follows them.
 Which words are insults, and what each kind of match weighs, is learned from labelled texts.
 """
 
@@ -44,7 +45,7 @@ class Grammar:
 
 
 class Symbols(dict):
-    """The symbol and weight of each word, looked up once for each different word."""
+    """The symbol and weight of each word, looked up once for each different word; that of a threat is for clauses without a target."""
 
     def __init__(self, words: dict[str, float]):
         self.known = {w: (kind, 1.0) for kind, group in ((THREAT, THREATS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in group}
@@ -55,8 +56,9 @@ class Symbols(dict):
         if len(self) > 1_000_000:
             self.clear()
         found = self.known.get(word)
-        if not found and (weight := max((self.words.get(word[:n], 0.0) for n in STEMS if len(word) >= n), default=0.0)):
-            found = INSULT, weight
+        if not found or found[0] == THREAT:
+            weight = max((self.words.get(word[:n], 0.0) for n in STEMS if len(word) >= n), default=0.0)
+            found = (THREAT, weight) if found else (INSULT, weight) if weight else None
         self[word] = found
         return found
 
@@ -66,11 +68,15 @@ def matches(text: str, symbols: Symbols) -> list[float]:
     out = [0.0] * KINDS
     aimed = reported = False
     negated = -NEGATED_FOR - 1
-    for at, found in enumerate(map(symbols.__getitem__, TOKEN.findall(text.lower()))):
+    threats = unaimed = 0.0
+    for at, found in enumerate(map(symbols.__getitem__, [*TOKEN.findall(text.lower()), "."])):
         if found is None:
             continue
         kind, weight = found
         if kind == END:
+            if threats:
+                out[4 if aimed else 0] += threats if aimed else unaimed
+                threats = unaimed = 0.0
             aimed, reported, negated = False, False, -NEGATED_FOR - 1
         elif kind == TARGET:
             aimed = True
@@ -79,13 +85,14 @@ def matches(text: str, symbols: Symbols) -> list[float]:
         elif kind == NEGATION:
             negated = at
         elif at - negated <= NEGATED_FOR:
-            out[2] += weight
+            out[2] += weight if kind == INSULT else 1.0
         elif reported:
-            out[3] += weight
+            out[3] += weight if kind == INSULT else 1.0
         elif kind == INSULT:
             out[1 if aimed else 0] += weight
-        elif aimed:
-            out[4] += weight
+        else:
+            threats += 1.0
+            unaimed += weight
     return out
 
 

@@ -12,7 +12,9 @@ def test_clauses_decide_what_a_word_counts_for():
     assert of("You are not a moron") == [0, 0, 1, 0, 0]
     assert of("She said he is a moron") == [0, 0, 0, 1, 0]
     assert of("They came. Moron, blorgen") == [1.5, 0, 0, 0, 0]
-    assert of("I will hurt you") == [0] * 5 and of("You I will hurt") == [0, 0, 0, 0, 1]
+    assert of("I will hurt you") == of("You I will hurt") == of("We will kill them. Fine") == [0, 0, 0, 0, 1]
+    assert of("It may hurt. You know") == [0] * 5 and of("I will not hurt you") == [0, 0, 1, 0, 0]
+    assert matches("Kill. I kill you", Symbols({"kill": 0.5})) == [0.5, 0, 0, 0, 1]
 
 
 def test_learns_unknown_words_and_scores_odd_rows(spark):
