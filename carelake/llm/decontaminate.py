@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.tasks import in_batches
-from carelake.llm.words import chunks, distinct, mix, shingles_of, texts_of, words_of
+from carelake.llm.words import Words, chunks, distinct, mix, shingles_of, texts_of, words_of
 
 MISS = 1e-5
 GREATEST = np.uint64(2**64 - 1)
@@ -24,18 +24,27 @@ class Items:
     A text is cut into blocks of half that size. An item of the class lies within three blocks in a row, so a window of
     three has a Jaccard similarity to it of at least ``containment`` / 2 / (2 - containment / 2). As many hash
     functions are used as leave a chance below ``MISS`` that none has its least value in the shared part.
+    Items too short for a shingle are looked up among the word runs of their own length.
     """
 
     def __init__(self, texts: pa.Array, words: int, percent: int):
         self.words, self.percent = words, percent
-        values, bounds = distinct(*shingles_of(words_of(texts_of(texts)), words))
+        own_words = words_of(texts_of(texts))
+        lengths = np.diff(own_words.bounds)
+        values, bounds = distinct(*shingles_of(own_words, words))
         self.sets = [values[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
         part = percent / 200
         self.salts = mix(np.arange(1, ceil(log(MISS) / log(1 - part / (2 - part))) + 1, dtype=np.uint64))
         self.classes: dict[int, list[int]] = {}
         for i, own in enumerate(self.sets):
-            if len(own):
+            if lengths[i] >= words:
                 self.classes.setdefault(1 << (len(own) - 1).bit_length(), []).append(i)
+        self.short = {}
+        for length in range(1, words):
+            if len(members := np.flatnonzero(lengths == length)):
+                runs = np.array([self.sets[i][0] for i in members])
+                order = np.argsort(runs)
+                self.short[length] = runs[order], members[order]
         self.wanted = {}
         for size, members in self.classes.items():
             for k, salt in enumerate(self.salts):
@@ -77,8 +86,20 @@ class Items:
                 found.append(np.stack([np.repeat(text[hits], counts), items[which]], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
-    def within(self, values: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    def short_within(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """The same as :meth:`within` for items too short for a shingle; each counts as one."""
+        for length, (known, items) in self.short.items():
+            values, bounds = shingles_of(words, length)
+            first, last = (np.searchsorted(known, values, side) for side in ("left", "right"))
+            hits = np.flatnonzero(last > first)
+            text = np.searchsorted(bounds, hits, "right") - 1
+            for where, begin, end in np.unique(np.stack([text, first[hits], last[hits]], axis=1), axis=0):
+                yield from ((int(where), int(item), 1, 1) for item in items[begin:end])
+
+    def within(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, shingles of the item, how many of them the text has) where that is enough."""
+        yield from self.short_within(words)
+        values, bounds = shingles_of(words, self.words)
         pairs = self.candidates(values, bounds)
         for text in np.unique(pairs[:, 0]):
             own = np.unique(values[bounds[text]:bounds[text + 1]])
@@ -103,7 +124,7 @@ def find_test_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text
     Returns key, item_key, item_shingles and shared_shingles for each pair. Every document is searched whole in its own
     task. The items are broadcast in blocks of at most ``block``; larger sets take more passes over
     the documents. Null texts and those without words match nothing. An item of fewer than ``words`` words matches
-    documents that consist of it. Repeated rows are found each, repeated items once for each copy.
+    documents that hold it word for word. Repeated rows are found each, repeated items once for each copy.
     """
     wanted = items.select(F.col(item_key), F.col(item_text).alias("text")).where(F.col("text").isNotNull())
     passes = max(1, ceil(wanted.count() / block * 1.2))  # hashing leaves some blocks larger than others
@@ -119,7 +140,7 @@ def find_test_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text
             ids, texts = shared.value
             search = _items(texts, words, percent)
             for first, _, part in chunks(texts_of(batch.column(1))):
-                hits = list(search.within(*shingles_of(words_of(part), words)))
+                hits = list(search.within(words_of(part)))
                 if hits:
                     where, which, size, count = zip(*hits, strict=True)
                     yield pa.RecordBatch.from_arrays(
