@@ -44,6 +44,9 @@ def marked_turns(turns: list[Turn]) -> str:
         for turn in turns)
 
 
+marked_turns.context = 1  # each turn is written by itself
+
+
 def read_marked_turn(piece: str) -> Turn:
     """The turn that :func:`marked_turns` wrote as ``piece``."""
     role, text = MARKED_TURN.fullmatch(piece).groups()
@@ -67,7 +70,7 @@ def render_turn(template: Template, history: list[Turn], turn: Turn, learn: bool
     return len(before), stands, after[stands:], begin - stands, len(after) - (len(probes[0]) - begin - 1) - stands
 
 
-def format_chats(turns: DataFrame, template: Template = marked_turns, learned_roles: tuple[str, ...] = ("assistant",), context: int = 64) -> DataFrame:
+def format_chats(turns: DataFrame, template: Template = marked_turns, learned_roles: tuple[str, ...] = ("assistant",), context: int | None = None) -> DataFrame:
     """Format conversations (conv_id, turn, role, text), one output row for each turn.
 
     - ``position``: the turn's place in its conversation, from 0, by turn number; equal numbers
@@ -78,12 +81,16 @@ def format_chats(turns: DataFrame, template: Template = marked_turns, learned_ro
       them after ``start`` no longer hold.
     - ``loss_start``, ``loss_end``: the turn's own text within ``piece``, for learned roles, else null.
 
-    A turn is rendered after the ``context`` turns before it, so time and memory for each turn are bounded
-    however long a conversation is; the template may depend on no more than these. The turns of one
+    A turn is rendered after all turns before it, so time grows with the square of a conversation's length. For a template
+    that depends on no more than the last few turns, ``context`` (or the template's attribute of that name) says how
+    many, at least 1; time and memory for each turn are then bounded. The turns of one
     conversation follow each other in one task, one at a time. Null roles and texts count as empty, rows with
     a null conv_id as one conversation. Repeated rows are turns of their own. Other columns are not read.
     """
     ship_package(turns.sparkSession)
+    context = getattr(template, "context", None) if context is None else context
+    if context is not None and context < 1:
+        raise ValueError("context must be at least 1")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, history, position, length = object(), [], 0, 0
@@ -96,7 +103,7 @@ def format_chats(turns: DataFrame, template: Template = marked_turns, learned_ro
                 before, stands, piece, begin, end = render_turn(template, history, turn, role in learned_roles)
                 start = length - before + stands
                 out.append((conv, position, role, start, piece, stands < before, begin, end))
-                history, position, length = [*history, turn][-context:], position + 1, start + len(piece)
+                history, position, length = [*history, turn][-(context or 0):], position + 1, start + len(piece)
             frame = pd.DataFrame(out, columns=["conv_id", "position", "role", "start", "piece", "rewrites_history", "loss_start", "loss_end"])
             yield frame.astype({"conv_id": "Int64", "loss_start": "Int64", "loss_end": "Int64"})
 

@@ -54,3 +54,14 @@ def test_long_conversation_and_no_rows(spark):
     row = digest_chats(format_chats(turns)).collect()
     assert len(row) == 1 and row[0].n_turns == 3000 and row[0].loss_chars == 12000
     assert digest_chats(format_chats(turns.limit(0))).count() == 0
+
+
+def test_template_that_reads_the_whole_conversation(spark):
+    def numbered(turns):
+        assert turns[0]["role"] == "user"
+        return "".join(f"{i} {t['role']}: {t['text']}\n" for i, t in enumerate(turns))
+
+    # Invented turns.
+    turns = [(1, i, "user" if i % 2 == 0 else "assistant", f"text {i}") for i in range(150)]
+    rows = format_chats(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), numbered).collect()
+    assert "".join(r.piece for r in sorted(rows, key=lambda r: r.position)) == numbered([{"role": r, "text": x} for _, _, r, x in turns])
