@@ -85,9 +85,9 @@ def chunks(texts: Texts, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, Te
         at = end
 
 
-def words_of(texts: Texts, lower: bool = True) -> Words:
-    """Find and hash the words of each text; ``lower`` folds A-Z first."""
-    inside = ~IS_SPACE[texts.data]
+def words_of(texts: Texts, lower: bool = True, between: np.ndarray = IS_SPACE) -> Words:
+    """Find and hash the words of each text; ``lower`` folds A-Z first, ``between`` marks the bytes that part words."""
+    inside = ~between[texts.data]
     first = np.zeros(len(inside) + 1, bool)
     first[texts.bounds] = True
     begins = inside.copy()
