@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,46 +27,56 @@ from carelake.session import ship_package
 Piece = tuple[int, int, np.ndarray]  # a document's number, how many of its ids come before, its ids here
 
 
+LETTERS, STOPS = np.zeros((2, 256), bool)
+LETTERS[[*range(65, 91), *range(97, 123)]] = True
+STOPS[list(b".,;:!?")] = True
+
+
 class WordTokens:
-    """Token ids of texts by a vocabulary that drops white space, so that every word has ids of its own.
+    """Token ids of texts by a vocabulary that ignores white space and case and takes runs of letters for words.
 
-    Words are encoded once and kept: at most ``keep`` of them, and none from more than ``keep`` before a new start.
+    So every word has ids of its own, also without the stops that follow it. It is encoded once and kept, plain words by the
+    merges alone. More than ``keep`` words are not kept from one run of texts to the next.
     """
 
-    def __init__(self, vocabulary: bytes, keep: int = 200_000):
+    def __init__(self, vocabulary: bytes, keep: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         from tokenizers import Tokenizer
 
         self.encoder, self.keep = Tokenizer.from_buffer(vocabulary), keep
+        self.merges = self.encoder.model
         self.forget()
 
     def forget(self) -> None:
-        self.known, self.ids, self.starts = {}, [np.zeros(0, np.int32)], [0]
+        self.places, self.ids, self.starts = {}, array("i"), array("q", [0])
+
+    def learn(self, word: bytes) -> int:
+        """Encode a word and return its place."""
+        if word.isalpha():  # ASCII letters only, as these are bytes
+            self.ids.extend(token.id for token in self.merges.tokenize(word.lower().decode()))
+        else:
+            self.ids.extend(self.encoder.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids)
+        self.starts.append(len(self.ids))
+        return len(self.starts) - 2
 
     def encode(self, column: pa.Array, last: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For runs of texts: the first one's place, all ids, and the bounds of each text's own, which end with ``last``."""
         for first, _, texts in chunks(texts_of(column)):
-            words = words_of(texts, lower=False)
-            which, hashes = pd.factorize(words.hashes)
-            if len(self.known) > self.keep:
+            if len(self.places) > self.keep:
                 self.forget()
-            places = [self.known.get(h, -1) for h in hashes.tolist()]
-            new = [i for i, place in enumerate(places) if place < 0]
-            if new:
-                at = np.full(len(hashes), -1)
-                at[which[::-1]] = np.arange(len(which))[::-1]  # where each word stands first
-                data = texts.data.tobytes()
-                spelled = [data[words.starts[i]:words.ends[i]].decode("utf-8", "replace") for i in at[new]]
-                for i, found in zip(new, self.encoder.encode_batch(spelled, add_special_tokens=False), strict=True):
-                    places[i] = self.known[int(hashes[i])] = len(self.starts) - 1
-                    self.ids.append(np.array(found.ids, np.int32))
-                    self.starts.append(self.starts[-1] + len(found.ids))
-                self.ids = [np.concatenate(self.ids)]
+            words = words_of(texts, lower=False, cut=(LETTERS, STOPS))
+            which, hashes = pd.factorize(words.hashes)
+            at = np.zeros(len(hashes), np.int64)
+            at[which[::-1]] = np.arange(len(which))[::-1]  # where each word stands first
+            data, places = texts.data.tobytes(), self.places
+            for word, start, end in zip(hashes.tolist(), words.starts[at].tolist(), words.ends[at].tolist(), strict=True):
+                if word not in places:
+                    places[word] = self.learn(data[start:end])
+            word = np.fromiter(map(places.__getitem__, hashes.tolist()), np.int64, len(hashes))[which]
             starts = np.array(self.starts)
-            word = np.array(places, np.int64)[which]
             lengths = starts[word + 1] - starts[word]
             upto = np.concatenate(([0], np.cumsum(lengths)))[words.bounds]
-            ids = gather(self.ids[0], starts[word], lengths)
+            ids = gather(np.array(self.ids, np.int32), starts[word], lengths)
             bounds = upto + np.arange(len(upto))
             out = np.full(bounds[-1], last, np.int32)
             inside = np.ones(len(out), bool)

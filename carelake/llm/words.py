@@ -85,16 +85,22 @@ def chunks(texts: Texts, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, Te
         at = end
 
 
-def words_of(texts: Texts, lower: bool = True, between: np.ndarray = IS_SPACE) -> Words:
-    """Find and hash the words of each text; ``lower`` folds A-Z first, ``between`` marks the bytes that part words."""
+def words_of(texts: Texts, lower: bool = True, between: np.ndarray = IS_SPACE, cut: tuple[np.ndarray, np.ndarray] | None = None) -> Words:
+    """Find and hash the words of each text; ``lower`` folds A-Z first, ``between`` marks the bytes that part words.
+
+    With ``cut``, a word also ends where a byte marked in the first array is followed by one marked in the second.
+    """
     inside = ~between[texts.data]
     first = np.zeros(len(inside) + 1, bool)
     first[texts.bounds] = True
     begins = inside.copy()
-    begins[1:] &= ~inside[:-1] | first[1:-1]
+    parted = first[1:-1]
+    if cut:
+        parted |= cut[0][texts.data[:-1]] & cut[1][texts.data[1:]]
+    begins[1:] &= ~inside[:-1] | parted
     starts = np.flatnonzero(begins)
     ends_here = inside.copy()
-    ends_here[:-1] &= ~inside[1:] | first[1:-1]
+    ends_here[:-1] &= ~inside[1:] | parted
     ends = np.flatnonzero(ends_here) + 1
     bounds = np.searchsorted(starts, texts.bounds)
     if not len(starts):

@@ -41,7 +41,8 @@ def check(rows, texts, vocabulary, size):
 
 def test_every_token_is_packed_once(spark, vocabulary):
     texts = {1: ["Hello, WORLD's end"], 2: [None], 3: [""], 4: [" \t\n"], 5: ["word " * 700], 6: ["a b ́é ΑΣ ΣΑ <|endoftext|>x 'RE"], 7: ["same", "same"],
-             8: ["x" * 3000], None: ["no id"], 9: ["\x00\x85\x1c one"]} | {n: ["some words " * (n % 37)] for n in range(100, 400)}
+             8: ["x" * 3000], None: ["no id"], 9: ["\x00\x85\x1c one"],
+             10: ["it's.a I'M,e.g.'s x.,;'re 'tis won't.'ll <|ENDOFTEXT|> <|endoftext|>. <|start.oftext|> é.e\u0301.x a.\u0301b İstanbul. ﬁn."]} | {n: ["some words " * (n % 37)] for n in range(100, 400)}
     rows = [(doc, text, "other") for doc, own in texts.items() for text in own]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
     for size in (64, 1000):
