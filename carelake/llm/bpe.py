@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.tasks import in_batches
+from carelake.llm.tasks import in_batches, worker_table
 from carelake.llm.words import chunks, texts_of
 
 # Code points of the White_Space property.
@@ -177,11 +177,12 @@ class Cache(dict):
     """Merged pieces: the ids of all of them in one array, and by piece where its own begin."""
 
     def __init__(self, ranks: dict[bytes, int], pairs: dict[int, int]):
-        self.ranks, self.pairs, self.ids, self.starts = ranks, pairs, array("i"), array("q", [0])
+        self.ranks, self.pairs, self.ids, self.starts, self.size = ranks, pairs, array("i"), array("q", [0]), 0
 
     def __missing__(self, piece: bytes) -> int:
         self.ids.extend(merge(piece, self.ranks, self.pairs))
         self.starts.append(len(self.ids))
+        self.size += 160 + 5 * len(piece)  # its bytes, ids and place in the table, at most
         self[piece] = len(self.starts) - 2
         return self[piece]
 
@@ -192,11 +193,10 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-class Codec:
-    """Encodes and decodes batches by one vocabulary. At most ``keep`` merged pieces stay cached between chunks."""
+class Decoder:
+    """The bytes of each token of one vocabulary."""
 
-    def __init__(self, ranks: dict[bytes, int], keep: int = 500_000):
-        self.keep, self.cache = keep, Cache(ranks, pair_ranks(ranks))
+    def __init__(self, ranks: dict[bytes, int]):
         tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
@@ -204,10 +204,30 @@ class Codec:
         self.lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
         self.starts = np.cumsum(self.lengths) - self.lengths
 
+    def decode(self, ids: pa.ListArray, ends: pa.ListArray) -> pa.Array:
+        """The bytes of each row's tokens, laid out by the token ends."""
+        offsets = ids.offsets.to_numpy().astype(np.int64)
+        flat, ends = ids.flatten().to_numpy().astype(np.int64), ends.flatten().to_numpy()
+        upto = offsets - offsets[0]
+        lengths = np.diff(ends, prepend=0).astype(np.int64)
+        begun = upto[:-1][np.diff(upto) > 0]
+        lengths[begun] = ends[begun]
+        data = gather(self.bytes, self.starts[flat], lengths)
+        bounds = np.concatenate(([0], np.cumsum(lengths)))[upto]
+        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).cast(pa.binary())
+
+
+class Encoder(Decoder):
+    """Encodes batches. Merged pieces stay cached between chunks while they take less than ``keep`` bytes."""
+
+    def __init__(self, ranks: dict[bytes, int], keep: int = 64 << 20):
+        super().__init__(ranks)
+        self.keep, self.cache = keep, Cache(ranks, pair_ranks(ranks))
+
     def encode(self, column: pa.Array) -> Iterator[tuple[int, int, pa.Array, pa.Array]]:
         """For runs of texts: first, end, ids, and where in the text's bytes each token ends."""
         for first, end, texts in chunks(texts_of(column)):
-            if len(self.cache) > self.keep:
+            if self.cache.size > self.keep:
                 self.cache = Cache(self.cache.ranks, self.cache.pairs)
             starts = piece_starts(texts.data, texts.bounds)
             data, cuts = texts.data.tobytes(), [*starts.tolist(), len(texts.data)]
@@ -221,23 +241,13 @@ class Codec:
             offsets = pa.array(upto.astype(np.int32))
             yield first, end, pa.ListArray.from_arrays(offsets, pa.array(ids)), pa.ListArray.from_arrays(offsets, pa.array(ends.astype(np.int32)))
 
-    def decode(self, ids: pa.ListArray, ends: pa.ListArray) -> pa.Array:
-        """The bytes of each row's tokens, laid out by the token ends."""
-        offsets = ids.offsets.to_numpy().astype(np.int64)
-        flat, ends = ids.flatten().to_numpy().astype(np.int64), ends.flatten().to_numpy()
-        upto = offsets - offsets[0]
-        lengths = np.diff(ends, prepend=0).astype(np.int64)
-        begun = upto[:-1][np.diff(upto) > 0]
-        lengths[begun] = ends[begun]
-        data = gather(self.bytes, self.starts[flat], lengths)
-        bounds = np.concatenate(([0], np.cumsum(lengths)))[upto]
-        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).cast(pa.binary())
+
+def _encoder(ranks: bytes) -> Encoder:
+    return Encoder(parse_ranks(ranks))
 
 
-@lru_cache(2)
-def _codec(ranks: bytes) -> Codec:
-    """One codec for each vocabulary and worker."""
-    return Codec(parse_ranks(ranks))
+def _decoder(ranks: bytes) -> Decoder:
+    return Decoder(parse_ranks(ranks))
 
 
 def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -252,7 +262,7 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
     rows = docs.select(F.col(key), F.col(text))
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for first, end, ids, ends in _codec(ranks.value).encode(batch.column(1)):
+        for first, end, ids, ends in worker_table(_encoder, ranks.value).encode(batch.column(1)):
             yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], ids, ends], [key, "ids", "ends"])
 
     return in_batches(rows, work, f"`{key}` {rows.dtypes[0][1]}, ids array<int>, ends array<int>")
@@ -267,13 +277,13 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
         ids, ends = batch.column("ids"), batch.column("ends")
         for first, end in runs_of_tokens(ids):
             part = batch.slice(first, end - first)
-            yield pa.RecordBatch.from_arrays([*part.columns, _codec(ranks.value).decode(ids[first:end], ends[first:end])], [*batch.schema.names, "decoded"])
+            yield pa.RecordBatch.from_arrays([*part.columns, worker_table(_decoder, ranks.value).decode(ids[first:end], ends[first:end])], [*batch.schema.names, "decoded"])
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in encoded.dtypes)
     return in_batches(encoded, work, f"{schema}, decoded binary")
 
 
-def runs_of_tokens(ids: pa.ListArray, size: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def runs_of_tokens(ids: pa.ListArray, size: int = 1 << 18) -> Iterator[tuple[int, int]]:
     """Consecutive rows with about ``size`` tokens together."""
     upto, first = ids.offsets.to_numpy(), 0
     while first < len(ids):

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from carelake.llm.tasks import in_batches
+from carelake.llm.tasks import in_batches, worker_table
 from carelake.llm.words import Words, chunks, distinct, mix, shingles_of, texts_of, words_of
 
 MISS = 1e-5
@@ -111,9 +111,8 @@ class Items:
                     yield int(text), int(item), len(wanted), shared
 
 
-@lru_cache(2)
-def _items(texts: tuple[str | None, ...], words: int, percent: int) -> Items:
-    """Built once for each worker."""
+def _items(source: tuple[tuple[str, ...], int, int]) -> Items:
+    texts, words, percent = source
     return Items(pa.array(texts, pa.string()), words, percent)
 
 
@@ -131,6 +130,7 @@ def find_test_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text
     kind, item_kind = docs.select(key).dtypes[0][1], wanted.dtypes[0][1]
     schema = f"`{key}` {kind}, `{item_key}` {item_kind}, item_shingles long, shared_shingles long"
     rows = docs.select(F.col(key), F.col(text))
+    item_type = to_arrow_type(wanted.schema[0].dataType)
     found = None
     for nth in range(passes):
         own = wanted.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == nth).collect()
@@ -138,13 +138,13 @@ def find_test_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text
 
         def work(batch: pa.RecordBatch, shared=shared) -> Iterator[pa.RecordBatch]:
             ids, texts = shared.value
-            search = _items(texts, words, percent)
+            search = worker_table(_items, (texts, words, percent))
             for first, _, part in chunks(texts_of(batch.column(1))):
                 hits = list(search.within(words_of(part)))
                 if hits:
                     where, which, size, count = zip(*hits, strict=True)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array([first + i for i in where])), pa.array([ids[i] for i in which]), pa.array(size), pa.array(count)],
+                        [batch.column(0).take(pa.array([first + i for i in where])), pa.array([ids[i] for i in which], item_type), pa.array(size), pa.array(count)],
                         [key, item_key, "item_shingles", "shared_shingles"])
 
         part = in_batches(rows, work, schema)

@@ -11,7 +11,6 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.bpe import gather
+from carelake.llm.tasks import worker_table
 from carelake.llm.words import chunks, texts_of, words_of
 from carelake.session import ship_package
 
@@ -143,12 +143,6 @@ class Windows:
         self.__init__(self.size)
 
 
-@lru_cache(1)
-def _tokens(vocabulary: bytes) -> WordTokens:
-    """One encoder for each worker."""
-    return WordTokens(vocabulary)
-
-
 def pack(docs: DataFrame, vocabulary_path: str, size: int = 4096, last: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Fill sequences of at most ``size`` tokens with whole documents, each followed by the id ``last``.
 
@@ -169,7 +163,7 @@ def pack(docs: DataFrame, vocabulary_path: str, size: int = 4096, last: int = 2,
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, windows = _tokens(vocabulary.value), Windows(size)
+        tokens, windows = worker_table(WordTokens, vocabulary.value), Windows(size)
         sequence = TaskContext.get().partitionId() << 32
         keys: dict[int, tuple[object, int]] = {}  # documents of open windows: key, number of ids
         number, done = 0, []

@@ -9,7 +9,20 @@ from pyspark.sql import DataFrame
 
 from carelake.session import materialize, ship_package
 
-__all__ = ["in_batches", "materialize"]
+__all__ = ["in_batches", "materialize", "worker_table"]
+
+_table: list[tuple] = []
+
+
+def worker_table(build: Callable, source: object):
+    """``build(source)``, kept by a Python worker until it needs another table.
+
+    Workers outlive a job, so tables of earlier jobs would add up. Keep only one, and let the old one go before the new one is built.
+    """
+    if not _table or _table[0][0] is not build or _table[0][1] != source:
+        _table.clear()
+        _table.append((build, source, build(source)))
+    return _table[0][2]
 
 
 def in_batches(df: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:

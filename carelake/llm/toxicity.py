@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.tasks import broadcast_if_small, in_batches, materialize
+from carelake.llm.tasks import broadcast_if_small, in_batches, materialize, worker_table
 from carelake.llm.words import minima, shingles_of, texts_of, words_of
 
 # Common words of each role in English, German, French and Spanish.
@@ -53,7 +53,7 @@ class Symbols(dict):
         self.words = words
 
     def __missing__(self, word: str) -> tuple[int, float] | None:
-        if len(self) > 1_000_000:
+        if len(self) > 300_000:
             self.clear()
         found = self.known.get(word)
         if not found or found[0] == THREAT:
@@ -102,7 +102,7 @@ def find_matches(docs: DataFrame, words: dict[str, float], text: str, into: str)
     column = docs.columns.index(text)
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        symbols = _symbols(shared.value)
+        symbols = worker_table(Symbols, shared.value)
         found = pa.array([matches(str(t), symbols) if t.is_valid else [0.0] * KINDS for t in batch.column(column)], pa.list_(pa.float64()))
         yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, into])
 
@@ -110,32 +110,29 @@ def find_matches(docs: DataFrame, words: dict[str, float], text: str, into: str)
     return in_batches(docs, work, f"{schema}, `{into}` array<double>")
 
 
-_latest: list[Symbols] = []
-
-
-def _symbols(words: dict[str, float]) -> Symbols:
-    """The table of the latest word weights, kept by each worker."""
-    if not _latest or _latest[0].words != words:
-        _latest[:] = [Symbols(words)]
-    return _latest[0]
-
-
 def without_copies(labelled: DataFrame) -> DataFrame:
     """Drop most near copies, so that words which a copied text happens to hold don't look telling.
 
-    Copies mostly agree in a MinHash value of their five-word runs; three hash functions in turn leave few.
+    Copies mostly agree in a MinHash value of their five-word runs; three hash functions in turn leave few. The copy with
+    the least id stays.
     """
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        least = minima(*shingles_of(words_of(texts_of(batch.column(0)))), 3).view(np.int64)
-        yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(least[:, k].copy()) for k in range(3))], ["text", "label", "x", "y", "z"])
+        least = minima(*shingles_of(words_of(texts_of(batch.column(1)))), 3).view(np.int64)
+        yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(least[:, k].copy()) for k in range(3))], ["id", "text", "label", "x", "y", "z"])
+
+    rows = labelled.select("id", "text", "label")
+    signed = in_batches(rows, work, f"id {rows.dtypes[0][1]}, text string, label int, x long, y long, z long")
+    for value in ("x", "y", "z"):
+        signed = signed.groupBy(value).agg(F.min(F.struct("id", "text", "label", *({"x", "y", "z"} - {value}))).alias("least")).select(value, "least.*")
+    return signed.select("text", "label")
 
-    signed = in_batches(labelled.select("text", "label"), work, "text string, label int, x long, y long, z long")
-    return signed.dropDuplicates(["x"]).dropDuplicates(["y"]).dropDuplicates(["z"]).select("text", "label")
 
+def learn_words(labelled: DataFrame) -> dict[str, float]:
+    """Word beginnings that are at least four times as likely in toxic texts, beyond chance, with the log of that ratio.
 
-def learn_words(labelled: DataFrame, most: int = 5_000) -> dict[str, float]:
-    """Word beginnings that are at least four times as likely in toxic texts, beyond chance, with the log of that ratio."""
+    All of them come to the driver; the number of labelled texts that are learned from bounds them.
+    """
     totals = labelled.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).first()
     if not totals.toxic or not totals.clean:
         return {}
@@ -148,7 +145,7 @@ def learn_words(labelled: DataFrame, most: int = 5_000) -> dict[str, float]:
     surprise = 2 * (t * F.log(t / (F.col("n") * share)) + F.when(clean > 0, clean * F.log(clean / (F.col("n") * (1 - share)))).otherwise(0.0))
     ratio = F.log((t + 0.5) / (totals.toxic + 1) / ((clean + 0.5) / (totals.clean + 1)))
     best = counts.where(t > 0).select("stem", surprise.alias("surprise"), ratio.alias("ratio")).where("surprise > 28 AND ratio > ln(4)")
-    return {r.stem: min(r.ratio, 4.0) / 4 for r in best.orderBy(F.desc("surprise"), "stem").limit(most).collect()}
+    return {r.stem: min(r.ratio, 4.0) / 4 for r in best.collect()}
 
 
 def learn_kinds(rows: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
