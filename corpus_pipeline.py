@@ -15,6 +15,7 @@ from carelake.llm.bpe import encode
 from carelake.llm.decontaminate import find_test_items
 from carelake.llm.dedup import near_duplicates
 from carelake.llm.pii import redact
+from carelake.llm.tasks import broadcast_if_small, materialize
 from carelake.llm.toxicity import held_out, learn_grammar, score_toxicity
 from carelake.session import run_folder
 
@@ -29,17 +30,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and one of rows with equal id and text.
+    """Keep one document of each group of near copies: the one with the smallest id. Documents without words stay.
 
-    Documents without an id or without words stay.
+    Rows are told apart by their id. Those that share one, or have none, get a number above all ids instead, so each is
+    judged by its own text.
     """
-    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    unnamed = materialize(docs.groupBy(F.col("doc_id").alias("unnamed")).count().where("count > 1 OR unnamed IS NULL").select("unnamed"))
+    rows = docs.withColumn(row, F.col("doc_id"))
+    if not unnamed.isEmpty():
+        same, above = docs["doc_id"].eqNullSafe(F.col("unnamed")), docs.agg(F.coalesce(F.max("doc_id"), F.lit(0)) + 1).first()[0]
+        own = materialize(docs.join(broadcast_if_small(unnamed), same, "left_semi").withColumn(row, F.monotonically_increasing_id() + above))
+        rows = docs.join(broadcast_if_small(unnamed), same, "left_anti").withColumn(row, F.col("doc_id")).unionByName(own)
+    copies = near_duplicates(rows, key=row).where(~F.col("kept")).select(row)
+    return rows.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
