@@ -67,7 +67,7 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def postings(signed: DataFrame, needed: int) -> DataFrame:
-    """id and the coordinate values to look for partners under, for documents that can have any.
+    """id, the coordinate values that others have too, and those to look for partners under, for documents that can have any.
 
     Two similar documents share at least ``needed`` coordinate values. With each document's values in one
     order, rarest first, they also share one among all but the last ``needed`` - 1 of those that occur
@@ -77,8 +77,18 @@ def postings(signed: DataFrame, needed: int) -> DataFrame:
     values = signed.select("id", F.explode("coordinates").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("uses")).where("uses > 1")
     own = values.join(shared, "value").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("uses", "value"))).alias("own"))  # at most one for each coordinate
-    return own.where(F.size("own") >= needed).select("id", F.transform(
-        F.slice("own", F.lit(1), F.size("own") - needed + 1), lambda use: use["value"]).alias("values"))
+    return own.where(F.size("own") >= needed).select("id", F.transform("own", lambda use: use["value"]).alias("coordinates")).withColumn(
+        "values", F.slice("coordinates", F.lit(1), F.size("coordinates") - needed + 1))
+
+
+def collide(a: str, b: str, needed: int) -> Column:
+    """Whether two documents have at least ``needed`` coordinate values in common."""
+    return F.size(F.array_intersect(f"{a}.coordinates", f"{b}.coordinates")) >= needed
+
+
+def size_class(n: Column) -> Column:
+    """Sets of one class differ by less than a tenth in size."""
+    return F.floor(F.log(n) / F.log(F.lit(1.1)) + 1e-9)
 
 
 def can_link(a: str, b: str, percent: int) -> Column:
@@ -98,10 +108,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     1. Documents with equal sets are one from here on.
     2. Each is posted under its MinHash coordinate values (see :func:`postings`).
-    3. Of each list, the document that has most in common with others is compared with all the rest. This
-       links groups of copies without forming all their pairs.
-    4. Where a list still holds documents of several groups, all pairs across groups follow, unless their
-       sketches or the shingles that only they have rule them out.
+    3. Of each list, the document that has most in common with others meets all the rest. This links groups
+       of copies without forming all their pairs.
+    4. Where a list still holds documents of several groups, pairs across groups follow. A document only meets those of
+       a size that the shingles it shares with any other allow, so a passage that many texts hold does not bring them all together.
+    5. The colliding coordinates of each pair are counted, and pairs with too few dropped; a longer sketch sifts those of step 4 again.
     Every link is confirmed on full sets; a similar pair is missed with a probability of a few in a million.
 
     Returns, for each row, key (long), n_shingles, component_id (the smallest key reachable over links) and kept
@@ -123,10 +134,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     alive = materialize(posted.join(sets.drop("shingles"), "id").join(lone, "id", "left").withColumn("common", common).where(
         F.col("common") * 100 >= F.col("n") * percent).drop("lone"))
 
-    listed = alive.select("id", "n", "common", F.explode("values").alias("value"))
-    centres = listed.groupBy("value").agg(F.max(F.struct(F.col("common") / F.col("n"), "id", "n", "common")).alias("c"), F.count("*").alias("uses")).where(
-        "uses > 1").select("value", "c.id", "c.n", "c.common")
-    spokes = listed.alias("l").join(centres.alias("c"), "value").where((F.col("l.id") != F.col("c.id")) & can_link("l", "c", percent)).select(
+    listed = alive.select("id", "n", "common", "coordinates", F.explode("values").alias("value"))
+    centres = listed.groupBy("value").agg(F.max(F.struct(F.col("common") / F.col("n"), "id", "n", "common", "coordinates")).alias("c"), F.count("*").alias("uses")).where(
+        "uses > 1").select("value", "c.id", "c.n", "c.common", "c.coordinates")
+    spokes = listed.alias("l").join(centres.alias("c"), "value").where((F.col("l.id") != F.col("c.id")) & can_link("l", "c", percent) & collide("l", "c", needed)).select(
         F.least("l.id", "c.id").alias("a"), F.greatest("l.id", "c.id").alias("b")).distinct()
     links = materialize(confirm(spokes, sets, percent))
     found = connected_components(links)
@@ -136,9 +147,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     mixed = grouped.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("value")
     rest = grouped.join(mixed, "value", "left_semi")
     differing = sum((F.bit_count(F.col("l.sketch")[k].bitwiseXOR(F.col("r.sketch")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
-    across = rest.alias("l").join(rest.alias("r"), "value").where(
-        (F.col("l.id") < F.col("r.id")) & (F.col("l.component") != F.col("r.component")) & can_link("l", "r", percent)
-        & (differing <= SKETCH_BITS - alike) & (F.array_min(F.array_intersect("l.values", "r.values")) == F.col("value"))
+    greatest = F.least("n", F.col("common") * (100 + percent) / percent - F.col("n"))  # of a partner that is not larger itself
+    larger = rest.where(greatest * 100 >= F.col("n") * percent).withColumn("class", F.explode(F.sequence(size_class(F.col("n") * percent / 100), size_class(greatest))))
+    across = larger.alias("l").join(rest.withColumn("class", size_class(F.col("n"))).alias("r"), ["value", "class"]).where(
+        ((F.col("l.n") > F.col("r.n")) | (F.col("l.n") == F.col("r.n")) & (F.col("l.id") < F.col("r.id"))) & (F.col("l.component") != F.col("r.component")) & can_link("l", "r", percent)
+        & collide("l", "r", needed) & (differing <= SKETCH_BITS - alike) & (F.array_min(F.array_intersect("l.values", "r.values")) == F.col("value"))
     ).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
     more = materialize(confirm(across, sets, percent))
     if not more.isEmpty():
