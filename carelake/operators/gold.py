@@ -119,7 +119,7 @@ def encounter_rollup(encounters: DataFrame) -> DataFrame:
         count_if(t == "Inpatient").alias("inpatient_visits"),
         count_if(t == "ED").alias("ed_visits"),
         count_if(t == "Outpatient").alias("outpatient_visits"),
-        F.avg("length_of_stay_days").alias("avg_los"),
+        ratio_half_up(F.sum("length_of_stay_days"), F.count("length_of_stay_days"), 1).alias("avg_los"),
         money_sum("total_charges").alias("total_charges"),
         F.min("encounter_date").alias("first_encounter_date"),
         F.max("encounter_date").alias("last_encounter_date"),
@@ -127,10 +127,9 @@ def encounter_rollup(encounters: DataFrame) -> DataFrame:
 
 
 def claim_rollup(claims: DataFrame, encounters: DataFrame) -> DataFrame:
-    """Claims attributed to the patient of the encounter they bill."""
-    owners = encounters.select(F.col("encounter_id").alias("_enc_id"), F.col("patient_id").alias("_owner"))
-    billed = claims.join(owners, claims["encounter_id"] == owners["_enc_id"], "inner")
-    return billed.groupBy(F.col("_owner").alias("patient_id")).agg(
+    """Claims by the patient they name, of those that bill a known encounter."""
+    billed = claims.join(encounters.select("encounter_id"), "encounter_id", "left_semi")
+    return billed.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("total_claims"),
         count_if(F.col("claim_status") == "Denied").alias("denied_claims"),
         money_sum("claim_amount").alias("total_billed"),
@@ -147,14 +146,12 @@ def patient_360(patients: DataFrame, encounters: DataFrame, claims: DataFrame,
     base = patients.select("patient_id", "first_name", "last_name", "age", "gender", "insurance_type",
                            "risk_score", "risk_category")
     j = base.join(enc, "patient_id", "left").join(clm, "patient_id", "left").join(pop_health, "patient_id", "left")
-    total_claims = F.coalesce(F.col("total_claims"), F.lit(0)).cast("long")
-    denied = F.coalesce(F.col("denied_claims"), F.lit(0)).cast("long")
     return j.select(
         "patient_id", "first_name", "last_name", "age", "gender", "insurance_type", "risk_score",
         "risk_category", "total_encounters", "inpatient_visits", "ed_visits", "outpatient_visits",
         "avg_los", "total_charges", "first_encounter_date", "last_encounter_date",
-        total_claims.alias("total_claims"), denied.alias("denied_claims"), "total_billed", "total_paid",
-        F.coalesce(pct_half_up(denied, total_claims, 2), F.lit(0.0)).alias("denial_rate"),
+        "total_claims", "denied_claims", "total_billed", "total_paid",
+        F.coalesce(pct_half_up("denied_claims", "total_claims", 1), F.lit(0.0)).alias("denial_rate"),
         "chronic_condition_count", *[flag for flag, _, _ in codes.CHRONIC_FLAGS], "multimorbidity",
         F.coalesce((F.col("ed_visits") >= 4) | (F.col("inpatient_visits") >= 3), F.lit(False)).alias("is_high_utilizer"),
     )

@@ -3,10 +3,13 @@ queries over the parsed events with ``as_of`` at the latest valid event time."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carelake.session import run_folder
-from carelake.sources.tables import read_source
+from carelake.session import checkpoint_root, run_folder
+from carelake.sources.tables import read_source, read_table
 from carelake.streaming import sinks, vitals
 
 
@@ -46,12 +49,23 @@ def _finish(query) -> None:
 
 
 def vitals_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages into an event table and a quarantine; return the event table."""
-    base = run_folder(spark, "vitals_stream_ingest")
-    q = sinks.ingest_vitals_stream(sinks.read_messages_stream(spark, data_dir), f"{base}/events",
-                                   f"{base}/quarantine", f"{base}/_checkpoint")
-    _finish(q)
-    return sinks.read_batches(spark, f"{base}/events").select(*vitals.EVENT_COLUMNS)
+    """Append messages that arrived since the last run to the event table of this feed; return the whole table.
+
+    Each source folder has one event table, one quarantine and one checkpoint, in the shared checkpoint folder.
+    """
+    feed = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    events = f"vital_events_{feed}"
+    query = sinks.ingest_vitals_stream(sinks.read_messages_stream(spark, data_dir), events, f"vital_quarantine_{feed}",
+                                       f"{checkpoint_root(spark)}/carelake/vital_events/{feed}")
+    _finish(query)
+    return read_table(spark, events).select(*vitals.EVENT_COLUMNS)
+
+
+def sirs_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join successive alerts of each patient into episodes, kept current from the stream, to show how long an alert has lasted."""
+    base = run_folder(spark, "sirs_episodes")
+    _finish(sinks.sirs_episodes_stream(sinks.read_messages_stream(spark, data_dir), f"{base}/spells", f"{base}/_checkpoint"))
+    return sinks.read_episodes(spark, f"{base}/spells")
 
 
 def vitals_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +80,7 @@ def latest_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_folder(spark, "latest_vitals")
     q = sinks.latest_vitals_stream(sinks.read_messages_stream(spark, data_dir), f"{base}/latest", f"{base}/_checkpoint")
     _finish(q)
-    return spark.read.parquet(f"{base}/latest")
+    return sinks.read_current(spark, f"{base}/latest", ["patient_id"]).orderBy(F.desc_nulls_last("sirs_alert"), "patient_id")
 
 
 def sirs_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,13 +103,19 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def ensure_table(spark: SparkSession, name: str, schema: StructType, fmt: str = "parquet",
-                 location: str | None = None) -> None:
-    """Create the table if absent; otherwise add any declared columns it lacks."""
+                 location: str | None = None, partition_by: Sequence[str] = ()) -> None:
+    """Create the table if absent; otherwise add any declared columns it lacks.
+
+    Files that lie at ``location`` already become the table's rows.
+    """
     if not spark.catalog.tableExists(name):
-        writer = spark.createDataFrame([], schema).write.format(fmt).mode("overwrite")
-        if location:
-            writer = writer.option("path", location)
-        writer.saveAsTable(name)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        if location:  # appending nothing creates the folder and leaves files that it holds
+            spark.createDataFrame([], schema).write.format(fmt).mode("append").partitionBy(*partition_by).save(location)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt}{parts}" + (f" LOCATION '{location}'" if location else ""))
+        if partition_by and location:
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         return
     present = {f.name for f in spark.table(name).schema.fields}
     missing = [f for f in schema.fields if f.name not in present]

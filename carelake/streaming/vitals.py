@@ -23,17 +23,25 @@ EVENT_COLUMNS = ["msg_id", "received_at", "patient_id", "facility_name", "depart
                  "pain_level", "sirs_criteria_met", "sirs_alert"]
 
 
-# A payload is one object whose patient_id holds a JSON string. from_json ignores text after an
-# object but not after an array's element, so the payload is read as the only element of an array.
-# It also reads a numeric patient_id as text, so the raw text is checked for a quoted value after the key.
+# from_json ignores text after an object, so the payload is read as a member of another one that ends with its hash.
+# Only a payload that is one whole object leaves that hash readable. from_json also reads a numeric patient_id as
+# text, so the raw text is checked for a quoted value after the key.
 OBJECT_TEXT = r"^\s*\{"
 STRING_PATIENT_ID = r'"patient_id"\s*:\s*"'
 
 
 def _decoded(raw: DataFrame, *extra: str) -> DataFrame:
-    read = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), f"ARRAY<STRUCT<{VITAL_EVENT_DDL}>>")
-    j = F.when(F.size(read) == 1, F.get(read, F.lit(0)))
-    return raw.select("msg_id", "received_at", "value", *extra, j.alias("_j"))
+    """Add ``_j``, the parsed payload. An exploded column is computed once, however many columns are taken from it."""
+    whole = F.xxhash64("value")
+    read = F.from_json(F.concat(F.lit('{"message":'), "value", F.lit(',"whole":'), whole.cast("string"), F.lit("}")),
+                       f"message STRUCT<{VITAL_EVENT_DDL}>, whole BIGINT")
+    parsed = raw.select("msg_id", "received_at", "value", *extra, F.explode_outer(F.array(read)).alias("_read"))
+    return parsed.select("msg_id", "received_at", "value", *extra, F.when(F.col("_read.whole") == whole, F.col("_read.message")).alias("_j"))
+
+
+def _finite(c: str) -> Column:
+    """A number, or NULL for the texts NaN and Infinity, which from_json takes for numbers."""
+    return F.when(F.abs(c) < float("inf"), F.col(c))
 
 
 def _valid_condition() -> Column:
@@ -52,7 +60,7 @@ def parse_vitals(raw: DataFrame, keep_value: bool = False) -> tuple[DataFrame, D
         "msg_id", "received_at", *(["value"] if keep_value else []), *[F.col(f"_j.{c}").alias(c) for c in ["patient_id", "facility_name", "department", "condition"]],
         iso_utc_timestamp(F.col("_j.timestamp")).alias("event_time"),
         *[F.col(f"_j.{c}").try_cast("int").alias(c) for c in ["heart_rate", "systolic_bp", "diastolic_bp"]],
-        F.col("_j.temperature_f").alias("temperature_f"),
+        _finite("_j.temperature_f").alias("temperature_f"),
         *[F.col(f"_j.{c}").try_cast("int").alias(c) for c in ["respiratory_rate", "spo2_percent", "pain_level", "sirs_criteria_met"]],
         F.col("_j.sirs_alert").alias("sirs_alert"))
     quarantine = d.where(~F.col("_ok")).select("msg_id", "received_at", F.col("value").alias("raw_value"))
@@ -113,6 +121,37 @@ def latest_vitals(events: DataFrame) -> DataFrame:
         F.desc_nulls_last("sirs_alert"), "patient_id")
 
 
+EPISODE_GAP = "5 minutes"
+
+
+def alert_spells(events: DataFrame) -> DataFrame:
+    """A patient's distinct alert readings in each five minutes: patient_id, spell (its start) and readings.
+
+    ``events`` keep their payload (``value``); equal payloads are one reading. Any two readings of a spell are less than
+    five minutes apart, so they belong to one episode. On a stream, the state of this aggregation is bounded by
+    the readings of five minutes, and a late message changes one spell only.
+    """
+    met = sirs_count(F.col("temperature_f"), F.col("heart_rate"), F.col("respiratory_rate"))
+    alerts = events.withColumn("criteria_met", met.cast("int")).where(met >= codes.SIRS_ALERT_MIN_CRITERIA)
+    reading = F.struct("event_time", "criteria_met", "heart_rate", "spo2_percent", F.xxhash64("value").alias("payload"))
+    return alerts.groupBy("patient_id", F.window("event_time", EPISODE_GAP).alias("spell")).agg(F.collect_set(reading).alias("readings")).select(
+        "patient_id", F.col("spell.start").alias("spell"), "readings")
+
+
+def sirs_episodes(spells: DataFrame) -> DataFrame:
+    """Join spells of :func:`alert_spells` into episodes: each reading comes less than five minutes after the one before."""
+    of = lambda name: F.transform("readings", lambda r: r[name])
+    parts = spells.select(
+        "patient_id", F.array_min(of("event_time")).alias("first"), F.array_max(of("event_time")).alias("last"), F.size("readings").alias("n"),
+        F.array_max(of("criteria_met")).alias("met"), F.array_max(of("heart_rate")).alias("hr"), F.array_min(of("spo2_percent")).alias("spo2"))
+    in_order = Window.partitionBy("patient_id").orderBy("first")
+    begins = F.coalesce(F.col("first") >= F.lag("last").over(in_order) + F.expr(f"INTERVAL {EPISODE_GAP}"), F.lit(True))
+    numbered = parts.withColumn("begins", begins.cast("int")).withColumn("episode", F.sum("begins").over(in_order))
+    return numbered.groupBy("patient_id", "episode").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("n").alias("alert_readings"),
+        F.max("met").alias("max_criteria_met"), F.max("hr").alias("max_heart_rate"), F.min("spo2").alias("min_spo2")).drop("episode")
+
+
 def with_as_of(events: DataFrame, as_of=None) -> DataFrame:
     """Attach the as-of time ``_as_of``: the given one or the latest event time."""
     ref = events.agg(F.max("event_time")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")

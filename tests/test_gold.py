@@ -71,7 +71,7 @@ def test_readmissions_match_brute_force(spark, sf001):
 
 
 def test_population_health_and_patient_360(spark):
-    patients = raw_frame(spark, "patients", [{"patient_id": "P1", "age": 70}, {"patient_id": "P2", "age": 40}])
+    patients = raw_frame(spark, "patients", [{"patient_id": "P1", "age": 70}, {"patient_id": "P2", "age": 40}, {"patient_id": "P3", "age": 50}])
     conditions = raw_frame(spark, "conditions", [
         {"condition_id": "C1", "patient_id": "P1", "condition_code": "E11.9", "condition_type": "Chronic"},
         {"condition_id": "C2", "patient_id": "P1", "condition_code": "E11.9", "condition_type": "Chronic"},
@@ -81,22 +81,26 @@ def test_population_health_and_patient_360(spark):
     ])
     sp, sc = silver.silver_patients(patients), silver.silver_conditions(conditions)
     ph = {r.patient_id: r for r in gold.population_health(sp, sc).collect()}
-    assert set(ph) == {"P1", "P2"}
+    assert set(ph) == {"P1", "P2", "P3"}
     assert ph["P1"].chronic_condition_count == 3 and ph["P1"].has_diabetes and ph["P1"].has_hypertension
     assert ph["P1"].has_copd is False and ph["P1"].multimorbidity == "High (3+)"
     assert ph["P2"].chronic_condition_count == 0 and ph["P2"].has_diabetes is None and ph["P2"].multimorbidity == "None"
     enc = silver.silver_encounters(raw_frame(spark, "encounters", [
-        encounter(f"E{i}", "P1", f"2024-0{i}-01", f"2024-0{i}-02", etype="ED", los=0) for i in range(1, 5)]))
+        encounter(f"E{i}", "P1", f"2024-0{i}-01", f"2024-0{i}-02", etype="ED", los=0) for i in range(1, 5)]
+        + [encounter("E7", "P3", "2024-01-01", "2024-01-03", los=2), encounter("E8", "P3", "2024-02-01", "2024-02-02", los=2), encounter("E9x", "P3", "2024-03-01", "2024-03-02", los=1)]))
     claims = silver.silver_claims(raw_frame(spark, "claims", [
         {"claim_id": "K1", "patient_id": "P1", "encounter_id": "E1", "claim_amount": 100.0, "paid_amount": 50.0, "claim_status": "Denied"},
         {"claim_id": "K2", "patient_id": "P1", "encounter_id": "E2", "claim_amount": 100.0, "paid_amount": 90.0, "claim_status": "Paid"},
         {"claim_id": "K3", "patient_id": "P1", "encounter_id": "E9", "claim_amount": 100.0, "paid_amount": 90.0, "claim_status": "Paid"},
         {"claim_id": "K4", "patient_id": "P1", "encounter_id": None, "claim_amount": 100.0, "paid_amount": 90.0, "claim_status": "Paid"},
+        {"claim_id": "K5", "patient_id": "P1", "encounter_id": "E7", "claim_amount": 10.0, "paid_amount": 9.0, "claim_status": "Paid"},
+        {"claim_id": "K6", "patient_id": "P3", "encounter_id": "E1", "claim_amount": 10.0, "paid_amount": 9.0, "claim_status": "Paid"},
     ]))
     p360 = {r.patient_id: r for r in gold.patient_360(sp, enc, claims, gold.population_health(sp, sc)).collect()}
     assert p360["P1"].ed_visits == 4 and p360["P1"].is_high_utilizer
-    assert p360["P1"].total_claims == 2 and p360["P1"].denied_claims == 1 and p360["P1"].denial_rate == 50.0
-    assert p360["P2"].total_encounters is None and p360["P2"].total_claims == 0 and p360["P2"].denial_rate == 0.0
+    assert p360["P1"].total_claims == 3 and p360["P1"].denied_claims == 1 and p360["P1"].denial_rate == 33.3
+    assert p360["P2"].total_encounters is None and p360["P2"].total_claims is None and p360["P2"].denied_claims is None and p360["P2"].denial_rate == 0.0
+    assert p360["P3"].avg_los == 1.7 and p360["P3"].total_claims == 1  # a claim counts for the patient it names
     assert p360["P2"].is_high_utilizer is False and p360["P2"].total_billed is None
 
 

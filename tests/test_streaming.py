@@ -17,16 +17,18 @@ def test_stream_equals_batch_with_restart(spark, sf0001, scratch):
     all_ids = [r.msg_id for r in read_source(spark, sf0001, "vital_messages").select("msg_id").collect()]
     half = len(all_ids) // 2
     _stage(spark, sf0001, src, all_ids[:half])
-    ck, ev, qu = (os.path.join(scratch, x) for x in ("ck", "events", "quarantine"))
-    q = sinks.ingest_vitals_stream(sinks.read_messages_stream(spark, src, name="part-"), ev, qu, ck)
+    q = sinks.ingest_vitals_stream(sinks.read_messages_stream(spark, src, name="part-"), "test_events", "test_quarantine", scratch)
     q.processAllAvailable()
     q.stop()
     _stage(spark, sf0001, src, all_ids[half:])
-    q = sinks.ingest_vitals_stream(sinks.read_messages_stream(spark, src, name="part-"), ev, qu, ck)  # restart from checkpoint
+    before = spark.table("test_events").count()
+    spark.sql("DROP TABLE test_events")  # a new session may not know the table; its files stay
+    q = sinks.ingest_vitals_stream(sinks.read_messages_stream(spark, src, name="part-"), "test_events", "test_quarantine", scratch)
     q.processAllAvailable()
     q.stop()
-    streamed = sinks.read_batches(spark, ev).select(*vitals.EVENT_COLUMNS)
-    quarantined = sinks.read_batches(spark, qu)
+    streamed = spark.table("test_events").select(*vitals.EVENT_COLUMNS)
+    quarantined = spark.table("test_quarantine")
+    assert 0 < before < streamed.count()
     valid, bad = vitals.parse_vitals(read_source(spark, sf0001, "vital_messages"))
     assert streamed.count() == valid.count() and streamed.exceptAll(valid.select(*vitals.EVENT_COLUMNS)).count() == 0
     assert quarantined.count() == bad.count()
@@ -47,11 +49,16 @@ def test_parse_rules(spark):
         (9, '{"patient_id": "P1", "timestamp": "2026-03-31T06:00:05Z"}, {}'),
         (10, '{"patient_id": "P1", "timestamp": "2026-03-31T06:00:05Z", "heart_rate": 88.0, "pain_level": 1e30} '),
         (11, None),
+        (12, '{"patient_id": "P1", "timestamp": "2026-03-31T06:00:05Z", "temperature_f": "NaN", "heart_rate": "Infinity"}'),
+        (13, '{"patient_id": "P1", "timestamp": "2026-03-31T06:00:05Z"}] trailing'),
+        (14, '{"patient_id": "P1", "timestamp": "2026-03-31T06:00:05Z"}, "whole": 1} trailing'),
     ]
     raw = spark.createDataFrame([(i, None, "gw", v) for i, v in rows], "msg_id long, received_at timestamp, source string, value string")
     valid, bad = vitals.parse_vitals(raw)
     got = {r.msg_id: r for r in valid.collect()}
-    assert set(got) == {1, 2, 10} and sorted(r.msg_id for r in bad.collect()) == [3, 4, 5, 6, 7, 8, 9, 11]
+    assert set(got) == {1, 2, 10, 12} and sorted(r.msg_id for r in bad.collect()) == [3, 4, 5, 6, 7, 8, 9, 11, 13, 14]
+    assert got[12].temperature_f is None and got[12].heart_rate is None
+    assert valid._jdf.queryExecution().executedPlan().toString().count("from_json") == 1
     assert got[10].heart_rate == 88 and got[10].pain_level is None
     assert got[1].heart_rate == 95 and got[1].temperature_f == 98.0 and got[2].heart_rate is None
 
@@ -92,7 +99,7 @@ def test_stream_sinks_equal_batch(spark, sf0001, scratch):
     assert dd.count() == want.count() and dd.exceptAll(want).count() == 0
 
     run(sinks.latest_vitals_stream(src(), os.path.join(scratch, "lv"), os.path.join(scratch, "ck2")))
-    lv = spark.read.parquet(os.path.join(scratch, "lv"))
+    lv = sinks.read_current(spark, os.path.join(scratch, "lv"), ["patient_id"])
     assert lv.exceptAll(vitals.latest_vitals(events)).count() == 0 and lv.count() == events.select("patient_id").distinct().count()
 
     run(sinks.sirs_alert_feed_stream(src(), os.path.join(scratch, "af"), os.path.join(scratch, "ck3")))
@@ -118,7 +125,7 @@ def _batches(spark, folder, batches):
     """Store made-up messages (id, payload), one file for each batch, and stream them file by file."""
     import datetime as dt
     for rows in batches:
-        spark.createDataFrame([(i, dt.datetime(2026, 3, 31, 6, i), "gw", v) for i, v in rows],
+        spark.createDataFrame([(i, dt.datetime(2026, 3, 31, 6, i % 60), "gw", v) for i, v in rows],
                               "msg_id long, received_at timestamp, source string, value string").coalesce(1).write.mode("append").parquet(folder)
     return sinks.read_messages_stream(spark, folder, name="part-", max_files_per_trigger=1)
 
@@ -141,3 +148,42 @@ def test_monitor_survives_batches_without_valid_events(spark, scratch):
         q.processAllAvailable()
         q.stop()
         assert [r.patient_id for r in spark.read.parquet(f"{scratch}/{name}-now").collect()] == want
+
+
+def test_episodes_whatever_the_order_of_arrival(spark, scratch):
+    import datetime as dt
+    import json
+    import random
+    # Made-up readings of three patients; most of them alert.
+    rng, start, messages = random.Random(4), dt.datetime(2026, 3, 31, 6), []
+    for patient in ("P1", "P2", "p2"):
+        at = start
+        for _ in range(60):
+            at += dt.timedelta(seconds=rng.choice([20, 100, 299, 300, 301, 700]))
+            messages.append(json.dumps({"patient_id": patient, "timestamp": at.strftime("%Y-%m-%dT%H:%M:%SZ"), "heart_rate": rng.choice([80, 95, 120, None]),
+                                        "temperature_f": rng.choice([98.6, 101.5, 102.0]), "respiratory_rate": rng.choice([24, 28]), "spo2_percent": rng.choice([88, 95, None])}))
+    want = []
+    for patient in ("P1", "P2", "p2"):
+        alerts = []
+        for m in map(json.loads, dict.fromkeys(messages)):
+            met = (m["temperature_f"] > 100.4) + ((m["heart_rate"] or 0) > 90) + (m["respiratory_rate"] > 20)
+            if m["patient_id"] == patient and met >= 2:
+                alerts.append((dt.datetime.strptime(m["timestamp"], "%Y-%m-%dT%H:%M:%SZ"), met, m["heart_rate"], m["spo2_percent"]))
+        episodes = []
+        for alert in sorted(alerts, key=lambda a: a[0]):
+            if episodes and alert[0] - episodes[-1][-1][0] < dt.timedelta(minutes=5):
+                episodes[-1].append(alert)
+            else:
+                episodes.append([alert])
+        want += [(patient, e[0][0], e[-1][0], len(e), max(a[1] for a in e), max((a[2] for a in e if a[2]), default=None),
+                  min((a[3] for a in e if a[3]), default=None)) for e in episodes]
+    rows = list(enumerate(messages + messages[::7]))
+    rng.shuffle(rows)
+    for half in (rows[:90], rows[90:]):  # the stream stops in between
+        src = _batches(spark, f"{scratch}/in", [half[i:i + 30] for i in range(0, len(half), 30)])
+        q = sinks.keep_current(vitals.alert_spells(vitals.parse_vitals(src, keep_value=True)[0]), ["patient_id", "spell"], f"{scratch}/out", f"{scratch}/ck", whole_every=3)
+        q.processAllAvailable()
+        q.stop()
+    got = [tuple(r) for r in sinks.read_episodes(spark, f"{scratch}/out").collect()]
+    assert sorted(got, key=str) == sorted(want, key=str) and len(want) > 20
+    assert os.path.isdir(f"{scratch}/out/whole/batch=2")
