@@ -56,15 +56,15 @@ def patient_comorbidities(conditions: DataFrame) -> DataFrame:
     return g.withColumn("comorbidity_cluster_count", cluster)
 
 
-def _as_of_admission(index: DataFrame, events: DataFrame, sums: list[str], maxes: list[str]) -> DataFrame:
-    """Running totals of dated patient events up to each stay's admission date.
+def _as_of(index: DataFrame, on: str, events: DataFrame, sums: list[str], maxes: list[str]) -> DataFrame:
+    """Running totals of dated patient events up to the date ``on`` of each stay.
 
     Events (``patient_id``, ``_date`` and value columns) and stays are unioned and ordered by
     date within the patient, events first on a tie, so each stay row sees every event dated
-    on or before its admission. One sort per patient, no stay-by-event pairs.
+    on or before its own date. One sort per patient, no stay-by-event pairs.
     """
-    stays = index.where(F.col("index_admission_date").isNotNull()).select(
-        "patient_id", "index_encounter_id", F.col("index_admission_date").alias("_date"), F.lit(1).alias("_kind"),
+    stays = index.where(F.col(on).isNotNull()).select(
+        "patient_id", "index_encounter_id", F.col(on).alias("_date"), F.lit(1).alias("_kind"),
         *[F.lit(0.0).alias(c) for c in sums + maxes])
     ev = events.where(F.col("_date").isNotNull()).select(
         "patient_id", F.lit(None).cast("string").alias("index_encounter_id"), "_date", F.lit(0).alias("_kind"),
@@ -76,9 +76,10 @@ def _as_of_admission(index: DataFrame, events: DataFrame, sums: list[str], maxes
     return rolled.where(F.col("_kind") == 1).drop("_kind")
 
 
-def comorbidity_features(index: DataFrame, conditions: DataFrame, point_in_time: bool = False) -> DataFrame:
+def comorbidity_features(index: DataFrame, conditions: DataFrame, point_in_time: bool = False,
+                         on: str = "index_admission_date") -> DataFrame:
     """Chronic-condition features per index stay. By default all of the patient's chronic
-    rows count; with ``point_in_time`` only those diagnosed on or before the admission date
+    rows count; with ``point_in_time`` only those diagnosed up to the date ``on``
     (so a model never sees a diagnosis made after the stay it predicts for)."""
     if not point_in_time:
         j = _ids(index).join(patient_comorbidities(conditions), "patient_id", "left")
@@ -87,7 +88,7 @@ def comorbidity_features(index: DataFrame, conditions: DataFrame, point_in_time:
     chronic = conditions.where(F.col("condition_type") == "Chronic").select(
         "patient_id", F.col("date_diagnosed").alias("_date"), F.lit(1.0).alias("chronic_condition_count"),
         *[flag(F.col("condition_category") == cat).alias(name) for name, cat in codes.COMORBIDITY_FLAGS])
-    rolled = _as_of_admission(index, chronic, ["chronic_condition_count"], flags)
+    rolled = _as_of(index, on, chronic, ["chronic_condition_count"], flags)
     cluster = sum((F.col(c) for c in codes.CLUSTER_FLAGS[1:]), F.col(codes.CLUSTER_FLAGS[0]))
     j = _ids(index).join(rolled.withColumn("comorbidity_cluster_count", cluster), "index_encounter_id", "left")
     return j.select("index_encounter_id", "patient_id", *_filled(COMORBIDITY))
@@ -178,15 +179,16 @@ def patient_medications(medications: DataFrame) -> DataFrame:
     return g.withColumn("is_polypharmacy", flag(F.col("unique_medication_count") >= 5))
 
 
-def medication_features(index: DataFrame, medications: DataFrame, point_in_time: bool = False) -> DataFrame:
-    """Medication burden per index stay; with ``point_in_time`` only drugs first started on or
-    before the admission date count."""
+def medication_features(index: DataFrame, medications: DataFrame, point_in_time: bool = False,
+                        on: str = "index_admission_date") -> DataFrame:
+    """Medication burden per index stay; with ``point_in_time`` only drugs first started up to the
+    date ``on`` count."""
     if not point_in_time:
         j = _ids(index).join(patient_medications(medications), "patient_id", "left")
         return j.select("index_encounter_id", "patient_id", *_filled(MEDICATION))
     first = medications.groupBy("patient_id", F.lower(F.trim("medication_name")).alias("_name")).agg(
         F.min("start_date").alias("_date")).withColumn("unique_medication_count", F.lit(1.0))
-    rolled = _as_of_admission(index, first, ["unique_medication_count"], [])
+    rolled = _as_of(index, on, first, ["unique_medication_count"], [])
     rolled = rolled.withColumn("is_polypharmacy", flag(F.col("unique_medication_count") >= 5))
     j = _ids(index).join(rolled, "index_encounter_id", "left")
     return j.select("index_encounter_id", "patient_id", *_filled(MEDICATION))
@@ -212,6 +214,26 @@ def readmission_training(index: DataFrame, patients: DataFrame, conditions: Data
                     "index_encounter_id", "patient_id")
 
 
+def known_at_discharge(index: DataFrame, patients: DataFrame, conditions: DataFrame, encounters: DataFrame,
+                       vitals: DataFrame, claims: DataFrame, medications: DataFrame) -> DataFrame:
+    """The columns of :func:`readmission_training` from what was on record when each stay ended.
+
+    Records count up to the day of discharge; undated ones are missing. Of a claim only its amount is known by then: whether and
+    when it is paid shows later. Patient columns count as known. Stays need a discharge date.
+    """
+    on = "index_discharge_date"
+    index = index.where(F.col(on).isNotNull())
+    ends = index.select(F.col("index_encounter_id").alias("encounter_id"), on)
+    readings = vitals.join(ends, "encounter_id").where(F.to_date("timestamp") <= F.col(on))
+    billed = claims.join(ends, "encounter_id").where(F.col("claim_date") <= F.col(on)).withColumns(
+        {"payment_ratio": F.lit(None).cast("double"), "is_denied": F.lit(False), "days_to_payment": F.lit(None).cast("int")})
+    out = index.select("index_encounter_id", "patient_id", F.when(F.col("was_readmitted"), 1).otherwise(0).cast("int").alias("label"), on)
+    for part in (demographic_features(index, patients), comorbidity_features(index, conditions, True, on), prior_utilization_features(index, encounters),
+                 vitals_features(index, readings), claim_features(index, billed), discharge_features(index), medication_features(index, medications, True, on)):
+        out = out.join(part.drop("patient_id"), "index_encounter_id")
+    return out
+
+
 def class_balance(training: DataFrame) -> DataFrame:
     """Rows and share per label."""
     g = training.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))

@@ -71,6 +71,36 @@ def ranking_metrics(scored: DataFrame, score: str = "readmission_risk_score",
                       _grade(F.col("roc_auc"), codes.AUC_BENCHMARKS, codes.AUC_BENCHMARK_LAST, strict=True).alias("benchmark"))
 
 
+def ranking_metrics_by(scored: DataFrame, group: str, score: str = "readmission_risk_score", label: str = "actual_readmission") -> DataFrame:
+    """ROC AUC and average precision, as in :func:`ranking_metrics`, for each value of ``group``."""
+    from carelake.session import materialize
+    hist = materialize(scored.groupBy(group, F.col(score).alias("threshold")).agg(
+        count_if(F.col(label) == 1).alias("pos"), count_if(F.col(label) != 1).alias("neg")))
+    run = running_totals(hist, "threshold", ["pos", "neg"], descending=True, partition_cols=[group])
+    pos, neg = F.sum("pos"), F.sum("neg")
+    wins = pos * neg - F.sum(F.col("pos") * F.col("run_neg")) + 0.5 * F.sum(F.col("pos") * F.col("neg"))
+    precise = F.sum(F.col("pos") * F.col("run_pos") / (F.col("run_pos") + F.col("run_neg")))
+    both = (pos > 0) & (neg > 0)
+    return run.groupBy(group).agg(F.when(both, wins / (pos * neg)).alias("roc_auc"), F.when(both, precise / pos).alias("average_precision"))
+
+
+def score_deciles(scored: DataFrame, group: str, key: str, score: str = "readmission_risk_score", label: str = "actual_readmission") -> DataFrame:
+    """Tenths of each group in order of score (ties by key) with the range of scores and the observed rate.
+
+    Sizes differ by at most one, larger ones first. Positions come from running counts over ranges of the score, so no task
+    sorts a whole group.
+    """
+    rows = scored.select(group, key, score, label, F.struct(score, key).alias("order"), F.lit(1).alias("one"))
+    placed = running_totals(rows, "order", ["one"], partition_cols=[group], bucket_key=score).join(
+        F.broadcast(rows.groupBy(group).agg(F.count("*").alias("n"))), group)  # one row for each group
+    size, larger, at = F.floor(F.col("n") / 10), F.col("n") % 10, F.col("run_one") - 1
+    decile = F.when(at < larger * (size + 1), F.floor(at / (size + 1))).otherwise(larger + F.floor((at - larger * (size + 1)) / F.greatest(size, F.lit(1)))) + 1
+    readmissions = count_if(F.col(label) == 1)
+    return placed.groupBy(group, decile.cast("int").alias("decile")).agg(
+        F.count("*").alias("stays"), F.min(score).alias("min_score"), F.max(score).alias("max_score"), F.avg(score).alias("mean_score"),
+        readmissions.alias("readmissions"), (readmissions / F.count("*")).alias("observed_rate"))
+
+
 def _f1(p: Column, r: Column) -> Column:
     return F.when((p + r) > 0, 2 * p * r / (p + r)).otherwise(0.0)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.functions import codes
-from carelake.operators import aggregates, gold, silver
+from carelake.operators import aggregates, gold, medications, silver
 from carelake.plans.layers import Layers, publish
 from carelake.session import run_folder
 from carelake.sources.tables import ingest_bronze, read_csv, read_source, write_csv
@@ -88,6 +88,12 @@ def gold_chronic_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(Layers(spark, data_dir).chronic_conditions, "gold_chronic_conditions")
 
 
+def medication_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which medications continue, stop or begin at each inpatient discharge, and which double a drug class."""
+    layers = Layers(spark, data_dir)
+    return medications.medication_reconciliation(layers.encounters, layers.medications)
+
+
 def high_utilizers(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.high_utilizers(Layers(spark, data_dir).patient_360)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import analyses, features, metrics, ml
 from carelake.plans.layers import Layers, publish
-from carelake.session import checkpoint_root
+from carelake.session import checkpoint_root, materialize
 
 log = logging.getLogger(__name__)
 
@@ -127,6 +127,20 @@ def readmission_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def readmission_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observed readmission rate of each tenth of the predicted risk, for stays that the model learned from and others."""
+    training = materialize(training_table(Layers(spark, data_dir)))
+    scores = ml.risk_scores(_best_model(spark, data_dir), training)
+    return metrics.score_deciles(scores.join(ml.stratified_split(training).drop("label"), "index_encounter_id"), "split", "index_encounter_id")
+
+
+def readmission_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each quarter's readmissions would have been predicted by a model trained before it."""
+    layers = Layers(spark, data_dir)
+    stays = features.known_at_discharge(layers.readmissions, layers.patients, layers.conditions, layers.encounters, layers.vitals, layers.claims, layers.medications)
+    return ml.backtest(stays, layers.encounters.agg(F.max("encounter_date")).first()[0])
+
+
 def top_risk_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.top_risk_patients(_scores(spark, data_dir))
 
