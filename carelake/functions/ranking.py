@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucket(df: DataFrame, bucket_key: str, n: int, descending: bool) -> Column:
-    """Bucket number of each row: its key's place among ``n - 1`` quantile boundaries.
+def _bucketed(df: DataFrame, bucket_key: str, n: int, descending: bool) -> DataFrame:
+    """Add ``_pid``, the bucket of each row: its key's place among ``n - 1`` quantile boundaries, found by binary search.
 
     The boundaries are computed once (a few numbers) and applied as a pure function of the
     key, so every plan branch that uses the buckets agrees on them, equal keys share a bucket
@@ -23,15 +24,17 @@ def _bucket(df: DataFrame, bucket_key: str, n: int, descending: bool) -> Column:
     """
     probs = [i / n for i in range(1, n)]
     bounds = sorted(set(df.approxQuantile(bucket_key, probs, 0.001))) if n > 1 else []
-    x = F.col(bucket_key)
-    if not bounds:
-        below = F.lit(0)
-    else:
-        below = F.size(F.filter(F.array(*[F.lit(v) for v in bounds]), lambda b: b < x))
-    last = len(bounds)
+    key, last = F.col(bucket_key), len(bounds)
+    place = F.lit(0)
+    if bounds:
+        splits = [float("-inf"), *bounds, float("inf")]
+        df = Bucketizer(splits=splits, inputCol="_key", outputCol="_place", handleInvalid="keep").transform(df.withColumn("_key", key.cast("double")))
+        place = F.least(F.col("_place"), F.lit(last)).cast("int")
     if descending:
-        return F.when(x.isNull(), F.lit(last + 1)).otherwise(F.lit(last) - below)
-    return F.when(x.isNull(), F.lit(-1)).otherwise(below)
+        pid = F.when(key.isNull(), F.lit(last + 1)).otherwise(F.lit(last) - place)
+    else:
+        pid = F.when(key.isNull(), F.lit(-1)).otherwise(place)
+    return df.withColumn("_pid", pid).drop("_key", "_place")
 
 
 def running_totals(df: DataFrame, key: str, sums: Sequence[str], descending: bool = False,
@@ -49,7 +52,7 @@ def running_totals(df: DataFrame, key: str, sums: Sequence[str], descending: boo
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_first()
     parts = list(partition_cols)
-    bucketed = df.withColumn("_pid", _bucket(df, bucket_key or key, n, descending))
+    bucketed = _bucketed(df, bucket_key or key, n, descending)
     local_frame = (Window.partitionBy("_pid", *parts).orderBy(order)
                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = bucketed.withColumns({f"_loc_{s}": F.sum(s).over(local_frame) for s in sums})
@@ -89,8 +92,3 @@ def top_ranks(df: DataFrame, key: str, max_rank: int, descending: bool = True) -
     ranked = running_totals(hist, key, ["_n"], descending=descending, inclusive=False)
     keep = ranked.where((F.col("run__n") + 1) <= max_rank).select(F.col(key).alias("_rk"))
     return df.join(keep, F.col(key).eqNullSafe(F.col("_rk")), "left_semi")
-
-
-def seeded_order(cols: Sequence[str | Column], seed: int) -> Column:
-    """A deterministic pseudo-random sort key from row values and a seed."""
-    return F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])

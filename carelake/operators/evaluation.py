@@ -105,39 +105,72 @@ def adjusted_accuracy(summary: DataFrame, calibration: DataFrame) -> DataFrame:
 REFUSALS = r"(could not find|can't find|cannot find|unable to|don't have|do not have|not available|no information|i'm sorry|sorry)"
 NUMBER = r"(?<![A-Za-z0-9.])-?\d+(?:,\d{3})*(?:\.\d+)?"
 LIST_MARK = r"(?m)^\s*\d+\.\s+"
+NAME_FIRST = rf"([^\n;,:]*?)[,:\s]*({NUMBER})"
+NAME_LAST = rf"({NUMBER})%?([^\n;,:0-9]*)"
+PERIOD = r"\b(20\d\d|q[1-4]|january|february|march|april|june|july|august|september|october|november|december)\b"
+STATISTICS = {"mean": r"\b(average|mean)\b", "median": r"\bmedian\b", "total": r"\b(total|sum)\b", "maximum": r"\b(maximum|highest|most)\b",
+              "minimum": r"\b(minimum|lowest|fewest)\b"}
+
+
+def _plain(text: Column) -> Column:
+    return F.trim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")))
+
+
+def _pairs(text: Column, pattern: str, name: int) -> Column:
+    """The numbers of a text, each with the name before or after it."""
+    names, values = (F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) for group in (name, 3 - name))
+    return F.zip_with(names, values, lambda n, v: F.struct(_plain(n).alias("name"), F.regexp_replace(v, ",", "").cast("double").alias("value")))
+
+
+def _by_rank(text: Column) -> Column:
+    """The lines of a text, numbered ones in the order of their numbers, without these."""
+    rank = lambda line: F.regexp_extract(line, r"(?:^|\s)(\d+)\.\s", 1).try_cast("int")
+    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(F.coalesce(rank(line), i).alias("rank"), i.alias("i"), line.alias("line")))
+    return F.regexp_replace(F.array_join(F.transform(F.array_sort(lines), lambda x: x["line"]), "\n"), LIST_MARK, "")
 
 
 def rule_judge(answers: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Judge answers with fixed rules, in Spark expressions.
 
-    Empty answers and refusals fail. When the expected answer has numbers, every one of them
-    must appear in the actual answer within ``tolerance`` (relative) and in the same order;
-    otherwise every expected item (list entries or the whole text) must appear, in order,
-    ignoring case, formatting and extra context.
+    - Empty answers and refusals fail.
+    - Every expected number must appear within ``tolerance`` (relative), next to its own name if it has one.
+    - Expected names must appear, ignoring case, formatting and extra context.
+    - Ranked lists must keep their order; lines numbered otherwise are put in the order of their numbers first.
+    - An answer fails that names another period, or another statistic, than the question and the expected answer do.
     """
-    exp = F.regexp_replace(F.col("expected_answer"), LIST_MARK, "")
-    act = F.regexp_replace(F.coalesce(F.col("actual_answer"), F.lit("")), LIST_MARK, "")
-    e_nums = F.transform(F.regexp_extract_all(exp, F.lit(NUMBER), 0), lambda s: F.regexp_replace(s, ",", "").cast("double"))
-    a_nums = F.transform(F.regexp_extract_all(act, F.lit(NUMBER), 0), lambda s: F.regexp_replace(s, ",", "").cast("double"))
+    ranked = F.col("expected_answer").rlike(LIST_MARK)
+    exp, act = F.regexp_replace("expected_answer", LIST_MARK, ""), _by_rank(F.coalesce("actual_answer", F.lit("")))
+
     def close(x: Column, y: Column) -> Column:
         return F.abs(x - y) <= F.lit(tolerance) * F.greatest(F.abs(x), F.lit(1e-9))
-    matched = F.aggregate(a_nums, F.lit(0), lambda n, y: n + F.when(close(F.get(e_nums, n), y), 1).otherwise(0))
-    nums_ok = matched == F.size(e_nums)
-    items = F.filter(F.transform(F.split(exp, r"\n|;"),
-                                 lambda s: F.lower(F.regexp_replace(F.regexp_replace(s, r"[^A-Za-z0-9 ]", " "), WS, ""))),
-                     lambda s: F.length(s) > 0)
-    act_norm = F.lower(F.regexp_replace(act, r"[^A-Za-z0-9 ]", " "))
-    positions = F.transform(items, lambda s: F.instr(act_norm, s))
-    ordered = F.forall(F.arrays_zip(F.slice(F.concat(F.array(F.lit(0)), positions), 1, F.size(positions)), positions),
-                       lambda z: z["1"] > z["0"])
-    items_ok = F.forall(positions, lambda p: p > 0) & ordered
+
+    def named(pattern: str, name: int) -> Column:
+        there = _pairs(act, pattern, name)
+        return F.forall(wanted, lambda w: F.exists(there, lambda t: close(w["value"], t["value"]) & (
+            (w["name"] == "") | F.concat(F.lit(" "), t["name"], F.lit(" ")).contains(F.concat(F.lit(" "), w["name"], F.lit(" "))))))
+
+    def in_order(places: Column) -> Column:
+        return F.forall(F.zip_with(places, F.slice(places, 2, F.greatest(F.size(places), F.lit(1))), lambda p, after: after.isNull() | (after > p)), lambda ok: ok)
+
+    wanted, given = _pairs(exp, NAME_FIRST, 1), _pairs(act, NAME_FIRST, 1)
+    matched = F.aggregate(given, F.lit(0), lambda n, g: n + F.when(close(F.get(wanted, n)["value"], g["value"]), 1).otherwise(0))
+    unnamed = F.forall(wanted, lambda w: w["name"] == "")
+    numbers_ok = (named(NAME_FIRST, 1) | named(NAME_LAST, 2)) & (~(ranked | unnamed) | (matched == F.size(wanted)))
+    items = F.filter(F.transform(F.split(exp, r"\n|;"), _plain), lambda item: item != "")
+    places = F.transform(items, lambda item: F.instr(_plain(act), item))
+    items_ok = F.forall(places, lambda p: p > 0) & in_order(places)
+
+    asked = F.lower(F.concat_ws(" ", "question", "expected_answer"))
+    periods = [F.regexp_extract_all(text, F.lit(PERIOD), F.lit(1)) for text in (asked, F.lower(act))]
+    other_period = (F.size(periods[0]) > 0) & (F.size(F.array_except(periods[1], periods[0])) > 0)
+    statistics = [F.filter(F.array(*(F.when(text.rlike(pattern), name) for name, pattern in STATISTICS.items())), lambda s: s.isNotNull()) for text in (asked, F.lower(act))]
+    other_statistic = (F.size(statistics[0]) > 0) & (F.size(statistics[1]) > 0) & ~F.arrays_overlap(*statistics)
+
     refusal = F.lower(act).rlike(REFUSALS) | (F.regexp_replace(act, WS, "") == "")
-    has_nums = F.size(e_nums) > 0
-    ok = ~refusal & F.when(has_nums, nums_ok).otherwise(items_ok)
-    reason = (F.when(refusal, "no answer or a refusal").when(has_nums & ~nums_ok, "values differ")
-              .when(~has_nums & ~items_ok, "entities missing or out of order").otherwise("matches"))
-    return answers.select("answer_id", "run_id", "question", F.when(ok, "Yes").otherwise("No").alias("judge_reply"),
-                          reason.alias("reason"))
+    reason = (F.when(refusal, "no answer or a refusal").when(other_period, "another period").when(other_statistic, "another statistic")
+              .when((F.size(wanted) > 0) & ~numbers_ok, "values differ").when((F.size(wanted) == 0) & ~items_ok, "entities missing or out of order").otherwise("matches"))
+    return answers.withColumn("reason", reason).select(
+        "answer_id", "run_id", "question", F.when(F.col("reason") == "matches", "Yes").otherwise("No").alias("judge_reply"), "reason")
 
 
 def judge_with_model(answers: DataFrame, complete: Callable[[str, str, int, float], str]) -> DataFrame:

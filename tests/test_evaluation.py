@@ -42,8 +42,21 @@ def test_rule_judge(spark):
             ("A7", "r", "q", "1. 42\n2. 17", "17, 42", "no", None),
             ("A8", "r", "q", "Medicare 5.1, Medicaid 7.2", "Medicare 7.2, Medicaid 5.1", "no", None),
             ("A9", "r", "q", "Medicare 5.1, Medicaid 7.2", "In 2025: Medicare 5.1, Medicaid 7.2", "yes", None)]
+    more = [("q", "Medicare 12, Medicaid 15", "Medicaid 12, Medicare 15", "No"), ("q", "Medicare 12, Medicaid 15", "Medicaid: 15; Medicare: 12", "Yes"),
+            ("q", "Medicare 12, Medicaid 15", "12% for Medicare and 15% for Medicaid", "Yes"), ("q", "1. P9\n2. P15", "2. P9\n1. P15", "No"),
+            ("q", "1. P9\n2. P15", "2. P15\n1. P9", "Yes"), ("q", "1. a, 5\n2. b, 4", "1. b, 5\n2. a, 4", "No"), ("q", "1. a, 5\n2. b, 4", "a: 5, then b: 4", "Yes"),
+            ("Average stay?", "4.2", "The median stay is 4.2", "No"), ("Average stay?", "4.2", "The mean stay is 4.2", "Yes"),
+            ("ED visits in 2025?", "1,234", "In 2024 there were 1234", "No"), ("ED visits in 2025?", "1,234", "In 2025 there were 1230", "Yes"), ("q", "Valemont", "It is VALEMONT.", "Yes")]
+    rows += [(f"B{i}", "r", q, e, a, "yes", None) for i, (q, e, a, _) in enumerate(more)]
     got = {r.answer_id: r.judge_reply for r in evaluation.rule_judge(_answers(spark, rows)).collect()}
-    assert got == {"A1": "Yes", "A2": "No", "A3": "Yes", "A4": "No", "A5": "No", "A6": "No", "A7": "No", "A8": "No", "A9": "Yes"}
+    assert got == {"A1": "Yes", "A2": "No", "A3": "Yes", "A4": "No", "A5": "No", "A6": "No", "A7": "No", "A8": "No", "A9": "Yes"} | {
+        f"B{i}": want for i, (*_, want) in enumerate(more)}
+
+
+def test_rule_judge_agrees_with_people(spark, sf001):
+    answers = spark.read.parquet(f"{sf001}/agent_answers.parquet")
+    judged = evaluation.rule_judge(answers).join(answers.select("answer_id", "expected_verdict"), "answer_id").dropDuplicates(["answer_id"]).collect()
+    assert sum(r.judge_reply.lower() == r.expected_verdict for r in judged) >= 0.95 * len(judged)  # people are wrong at times
 
 
 def test_format_answer_shapes(spark):
