@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import codes
-from carelake.functions.exprs import iso_utc_timestamp, pct_half_up, ratio_half_up
+from carelake.functions.exprs import count_if, iso_utc_timestamp, pct_half_up, ratio_half_up
 from carelake.operators.silver import sirs_count
 from carelake.sources.schemas import VITAL_EVENT_DDL
 
@@ -271,21 +271,28 @@ def vitals_by_department(events: DataFrame, as_of=None) -> DataFrame:
 def rolling_vitals(events: DataFrame, minutes: int = 5, bucket_minutes: int = 60) -> DataFrame:
     """Trailing ``minutes`` mean HR and SpO2 per patient at every reading.
 
-    The range window is partitioned by (patient, time bucket); readings near the end of a
-    bucket are copied into the next one as context, so a patient monitored for days is
-    spread over many tasks and every frame is still complete.
+    A mean is the difference of two running sums: up to the reading, and up to ``minutes`` before it. Each reading is
+    added once, so the time follows the number of readings, however dense they are. Sums run within (patient, time
+    bucket); readings near the end of a bucket are copied into the next one, so a patient monitored for days is
+    spread over many tasks.
     """
-    width = minutes * 60 * 1_000_000
-    bucket = bucket_minutes * 60 * 1_000_000
-    e = events.select("msg_id", "patient_id", "event_time", "heart_rate", "spo2_percent",
-                      F.unix_micros("event_time").alias("_t"))
-    e = e.withColumn("_b", F.floor(F.col("_t") / bucket))
-    context = e.where(F.col("_t") - F.col("_b") * bucket >= bucket - width).withColumn("_b", F.col("_b") + 1)
-    rows = e.withColumn("_primary", F.lit(True)).unionByName(context.withColumn("_primary", F.lit(False)))
-    w = Window.partitionBy("patient_id", "_b").orderBy("_t").rangeBetween(-(width - 1), 0)
-    out = rows.select("msg_id", "patient_id", "event_time", "_primary",
-                      F.avg("heart_rate").over(w).alias("avg_hr_5m"), F.avg("spo2_percent").over(w).alias("avg_spo2_5m"))
-    return out.where("_primary").drop("_primary")
+    width, bucket = (m * 60 * 1_000_000 for m in (minutes, bucket_minutes))
+    e = events.select("msg_id", "patient_id", "event_time", "heart_rate", "spo2_percent", F.unix_micros("event_time").alias("_t"))
+    e = e.withColumn("_b", F.floor(F.col("_t") / bucket)).withColumn("_end", F.lit(True))
+    before = e.withColumns({"_b": F.col("_b") + 1, "_end": F.lit(None).cast("boolean")}).where(F.col("_b") * bucket - F.col("_t") <= width)
+    starts = e.withColumns({"_t": F.col("_t") - width, "_end": F.lit(False), **{c: F.lit(None).cast("int") for c in ("heart_rate", "spo2_percent")}})
+    upto = Window.partitionBy("patient_id", "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
+    sums = {f"{name}_{c}": of(c).over(upto) for c in ("heart_rate", "spo2_percent") for name, of in (("sum", F.sum), ("count", F.count))}
+    run = e.unionByName(before).unionByName(starts).withColumns(sums).where(F.col("_end").isNotNull())
+
+    def within(name: str) -> Column:
+        at = [F.coalesce(F.max(F.when(F.col("_end") == end, F.col(name))), F.lit(0)) for end in (True, False)]
+        return at[0] - at[1]
+
+    means = run.groupBy("msg_id", "patient_id", "event_time").agg(
+        *(F.try_divide(within(f"sum_{c}").cast("double"), within(f"count_{c}").cast("double")).alias(out) for c, out in (("heart_rate", "avg_hr_5m"), ("spo2_percent", "avg_spo2_5m"))),
+        count_if(F.col("_end")).alias("copies"))
+    return means.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copies", "copy")
 
 
 def message_latency(raw: DataFrame, late_after_seconds: int = 60) -> DataFrame:

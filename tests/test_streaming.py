@@ -83,6 +83,20 @@ def test_rolling_vitals_matches_brute_force(spark, sf0001):
         assert (got[row.msg_id] is None and same.heart_rate.isna().all()) or abs(got[row.msg_id] - want) < 1e-9
 
 
+def test_rolling_vitals_at_the_edges(spark):
+    import datetime as dt
+    start = dt.datetime(2026, 3, 31, 5, 55)
+    # Made-up readings around a full hour; one comes twice, some measures are missing.
+    rows = [(i, "P1", start + dt.timedelta(seconds=s), hr, None) for i, (s, hr) in enumerate([(0, 60), (1, 70), (299, None), (300, 90), (301, 100), (600, 110), (1000, None)])]
+    frame = spark.createDataFrame([*rows, rows[3]], "msg_id long, patient_id string, event_time timestamp, heart_rate int, spo2_percent int")
+    got = sorted((r.msg_id, r.avg_hr_5m, r.avg_spo2_5m) for r in vitals.rolling_vitals(frame).select("msg_id", "avg_hr_5m", "avg_spo2_5m").collect())
+    want = []
+    for i, _, at, *_ in [*rows, rows[3]]:
+        own = [hr for _, _, t, hr, _ in [*rows, rows[3]] if hr is not None and at - dt.timedelta(minutes=5) < t <= at]
+        want.append((i, sum(own) / len(own) if own else None, None))
+    assert got == sorted(want)
+
+
 def test_stream_sinks_equal_batch(spark, sf0001, scratch):
     raw = read_source(spark, sf0001, "vital_messages")
     events = vitals.valid_events(raw)
