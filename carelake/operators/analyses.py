@@ -336,3 +336,43 @@ def scorecard_calibration(scores: DataFrame, bins: int = 10) -> DataFrame:
         F.sum("actual_readmission").cast("long").alias("readmissions"))
     return g.select("risk_band", "stays", (F.col("_pts") / (F.col("stays") * 100.0)).alias("mean_predicted"),
                     (F.col("readmissions") / F.col("stays")).alias("observed_rate"), "readmissions")
+
+
+def revenue_leakage(encounters: DataFrame, claims: DataFrame) -> DataFrame:
+    """Where money is lost between charges and payments, per facility, department and payer, with care that was never billed.
+
+    A claim belongs to the encounter that it names. Claims are summed per encounter and payer before the join, so
+    those without an encounter, or of one encounter, come as a few rows however many there are.
+    """
+    def amount(name: str, total: str) -> Column:
+        return F.coalesce(F.sum(F.col(name).cast("decimal(18,2)")), F.lit(0)).cast("decimal(38,2)").alias(total)
+
+    billed = claims.groupBy("encounter_id", "payer").agg(
+        F.count("*").alias("claims"), amount("claim_amount", "billed"), amount("denied_amount", "denied"),
+        amount("patient_responsibility", "patient_share"), amount("paid_amount", "paid"))
+    places = encounters.select("encounter_id", "facility_name", "department", F.coalesce("total_charges", F.lit(0.0)).cast("decimal(18,2)").alias("charges"))
+    both = places.join(billed, "encounter_id", "full")
+    unbilled = F.col("claims").isNull()
+    sums = ["billed", "denied", "patient_share", "paid"]
+    total = both.groupBy("facility_name", "department", "payer").agg(
+        F.coalesce(F.sum("claims"), F.lit(0)).alias("claims"), *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)").alias(c) for c in sums],
+        count_if(unbilled).alias("unbilled_encounters"), F.coalesce(F.sum(F.when(unbilled, F.col("charges"))), F.lit(0)).alias("unbilled_charges"))
+    unexplained = F.col("billed") - F.col("denied") - F.col("patient_share") - F.col("paid")
+    return total.select("facility_name", "department", "payer", "claims", *[F.col(c).cast("double").alias(c) for c in sums],
+                        unexplained.cast("double").alias("unexplained"), "unbilled_encounters", F.col("unbilled_charges").cast("double").alias("unbilled_charges"))
+
+
+def excess_readmissions(readmits: DataFrame, patients: DataFrame) -> DataFrame:
+    """Readmissions of each facility and diagnosis against those expected for its patients' ages and risks.
+
+    A stay is expected to be readmitted as often as all stays with its diagnosis, age group and risk category. Only
+    counts per facility and such a group are compared, so a frequent diagnosis needs no large task.
+    """
+    stratum = ["index_diagnosis_code", "age_group", "risk_category"]
+    counts = readmits.join(patients.select("patient_id", "age_group", "risk_category"), "patient_id", "left").groupBy("index_facility", *stratum).agg(
+        F.count("*").alias("stays"), count_if(F.col("was_readmitted")).alias("readmissions"))
+    everywhere = Window.partitionBy(*stratum)
+    expected = F.col("stays") * F.sum("readmissions").over(everywhere) / F.sum("stays").over(everywhere)
+    return counts.withColumn("expected", expected).groupBy("index_facility", "index_diagnosis_code").agg(
+        F.sum("stays").alias("stays"), F.sum("readmissions").alias("readmissions"), F.sum("expected").alias("expected_readmissions")).withColumn(
+        "excess_ratio", safe_div("readmissions", "expected_readmissions"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,3 +40,29 @@ def medication_reconciliation(encounters: DataFrame, medications: DataFrame, buc
         F.coalesce(F.bool_or("doubled"), F.lit(False)).alias("duplicate_class"))
     action = F.when(F.col("home_orders") == 0, "new").when(F.col("discharge_orders") == 0, "stop").otherwise("continue")
     return counted.select("encounter_id", "patient_id", "medication", action.alias("action"), "discharge_orders", "duplicate_class")
+
+
+def medication_adherence(medications: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """How steadily each patient takes each medication: the share of days that orders cover, and the longest gap.
+
+    Days count from the first order's start to ``as_of``, by default the latest start of any order. Orders that start on the same day
+    are merged first, so a patient's list is never longer than the days on record.
+    """
+    today = F.lit(as_of).cast("date") if as_of else medications.agg(F.max("start_date")).scalar()
+    orders = medications.withColumn("today", today).where("start_date <= today").select(
+        "patient_id", F.lower(F.trim("medication_name")).alias("medication"), "start_date", "today", F.least(F.coalesce("end_date", "today"), "today").alias("until"))
+    key = ["patient_id", "medication"]
+    days = orders.groupBy(*key, "start_date", "today").agg(
+        F.count("*").alias("orders"), F.max(F.when(F.col("until") >= F.col("start_date"), F.col("until"))).alias("until"))
+    history = Window.partitionBy(*key).orderBy("start_date")
+    before = F.date_sub(F.min("start_date").over(history), 1)
+    covered = F.coalesce(F.max("until").over(history.rowsBetween(Window.unboundedPreceding, -1)), before)  # last day covered so far
+    days = days.withColumns({"before": before, "covered": covered})
+    new = F.greatest(F.datediff("until", F.greatest("covered", F.date_sub("start_date", 1))), F.lit(0))
+    gap = F.when(F.col("until").isNotNull(), F.datediff("start_date", "covered") - 1)
+    total = days.groupBy(*key).agg(
+        F.sum("orders").alias("orders"), F.min("start_date").alias("first_day"), F.max(F.datediff("today", "before")).alias("days_observed"),
+        F.coalesce(F.sum(new), F.lit(0)).cast("int").alias("days_covered"), F.max(gap).alias("gap"),
+        F.datediff(F.max("today"), F.coalesce(F.max("until"), F.max("before"))).alias("last_gap"))
+    return total.select(*key, "orders", "first_day", "days_observed", "days_covered", (F.col("days_covered") / F.col("days_observed")).alias("adherence"),
+                        F.greatest("gap", "last_gap", F.lit(0)).alias("longest_gap"))

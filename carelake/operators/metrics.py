@@ -101,6 +101,48 @@ def score_deciles(scored: DataFrame, group: str, key: str, score: str = "readmis
         readmissions.alias("readmissions"), (readmissions / F.count("*")).alias("observed_rate"))
 
 
+def group_performance(scored: DataFrame, attributes: list[str], split: str = "split") -> DataFrame:
+    """How a model serves the groups of each attribute: stays, readmissions, mean score, sensitivity and false alarms.
+
+    Stays are summed once per combination of all attributes, and those few sums again for each attribute.
+    """
+    readmitted, predicted = F.col("actual_readmission") == 1, F.col("predicted_readmission") == 1
+    sums = scored.groupBy(split, *attributes).agg(
+        F.count("*").alias("stays"), count_if(readmitted).alias("readmissions"), F.sum("readmission_risk_score").alias("score"),
+        count_if(readmitted & predicted).alias("found"), count_if(~readmitted & predicted).alias("alarms"))
+    each = F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("group_value")) for a in attributes]))
+    total = sums.withColumn("group", each).groupBy("group.attribute", "group.group_value", split).agg(
+        *[F.sum(c).alias(c) for c in ("stays", "readmissions", "score", "found", "alarms")])
+    return total.select("attribute", "group_value", split, "stays", "readmissions", (F.col("score") / F.col("stays")).alias("mean_score"),
+                        safe_div("found", "readmissions").alias("sensitivity"), safe_div("alarms", F.col("stays") - F.col("readmissions")).alias("false_alarm_rate"))
+
+
+def feature_drift(stays: DataFrame, features: list[str], day: str) -> DataFrame:
+    """How far each feature has moved in every quarter from all earlier ones: both means, and the largest distance of the distributions.
+
+    The distance is the Kolmogorov-Smirnov statistic. Stays are counted by value of each feature, with a column for
+    every quarter on record, and the shares up to a value come from running totals over ranges of values.
+    """
+    from carelake.session import materialize
+    known = stays.where(F.col(day).isNotNull()).withColumn("quarter", F.concat(F.year(day), F.lit("Q"), F.quarter(day)))
+    sizes = sorted((r["quarter"], r["count"]) for r in known.groupBy("quarter").count().collect())  # one row for each quarter
+    empty = "feature string, quarter string, stays long, quarter_mean double, earlier_mean double, shift double"
+    if len(sizes) < 2:
+        return stays.sparkSession.createDataFrame([], empty)
+    values = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in features]))
+    columns = [f"n{i}" for i in range(len(sizes))]
+    counts = materialize(known.select("quarter", values.alias("v")).groupBy("v.feature", "v.value").agg(
+        *[count_if(F.col("quarter") == quarter).alias(c) for c, (quarter, _) in zip(columns, sizes, strict=True)]))
+    run = running_totals(counts, "value", columns, partition_cols=["feature"])
+    results = []
+    for i, (quarter, size) in enumerate(sizes[1:], 1):
+        before = sum(n for _, n in sizes[:i])
+        distance = F.col(f"run_n{i}") / size - sum(F.col(f"run_{c}") for c in columns[:i]) / before
+        results.append(F.struct(F.lit(quarter).alias("quarter"), F.lit(size).cast("long").alias("stays"), (F.sum(F.col("value") * F.col(f"n{i}")) / size).alias("quarter_mean"),
+                                (F.sum(F.col("value") * sum(F.col(c) for c in columns[:i])) / before).alias("earlier_mean"), F.max(F.abs(distance)).alias("shift")))
+    return run.groupBy("feature").agg(F.array(*results).alias("quarters")).select("feature", F.inline("quarters"))
+
+
 def _f1(p: Column, r: Column) -> Column:
     return F.when((p + r) > 0, 2 * p * r / (p + r)).otherwise(0.0)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.functions import codes
-from carelake.operators import aggregates, gold, medications, silver
+from carelake.operators import aggregates, gold, medications, sepsis, silver
 from carelake.plans.layers import Layers, publish
 from carelake.session import run_folder
 from carelake.sources.tables import ingest_bronze, read_csv, read_source, write_csv
@@ -94,6 +94,16 @@ def medication_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return medications.medication_reconciliation(layers.encounters, layers.medications)
 
 
+def medication_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return medications.medication_adherence(Layers(spark, data_dir).medications)
+
+
+def sepsis_response_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether alerts found sepsis, and how soon antibiotics followed, for each encounter with either."""
+    layers = Layers(spark, data_dir)
+    return sepsis.sepsis_response_review(layers.encounters, layers.vitals, layers.conditions, layers.medications)
+
+
 def high_utilizers(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.high_utilizers(Layers(spark, data_dir).patient_360)
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
-import os
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,8 +78,11 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_path(spark: SparkSession, data_dir: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/carelake/models/readmission/{digest}"
+    """Where the model of these very input files is kept: a changed, added or removed file leads to another path."""
+    tables = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in ("encounters", "patients", "conditions", "vitals", "claims", "medications")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables)  # names, sizes and times only
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{checkpoint_root(spark)}/carelake/models/readmission/{state[0]}-{state[1] & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
 def _search(spark: SparkSession, data_dir: str) -> tuple[ml.SearchResult, DataFrame, DataFrame]:
@@ -96,8 +98,10 @@ def _search(spark: SparkSession, data_dir: str) -> tuple[ml.SearchResult, DataFr
 def _best_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     try:
         return PipelineModel.load(_model_path(spark, data_dir))
-    except Exception:
-        return _search(spark, data_dir)[0].best
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return _search(spark, data_dir)[0].best  # no model of these files yet
 
 
 def readmission_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +145,23 @@ def readmission_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.backtest(stays, layers.encounters.agg(F.max("encounter_date")).first()[0])
 
 
+def readmission_fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the model finds readmissions equally well, and alarms as rarely, in every group of patients."""
+    layers = Layers(spark, data_dir)
+    training = materialize(training_table(layers))
+    scores = ml.risk_scores(_best_model(spark, data_dir), training).join(ml.stratified_split(training).drop("label"), "index_encounter_id")
+    gender = F.when(F.col("gender") == "M", "Male").when(F.col("gender") == "F", "Female").otherwise(F.col("gender"))
+    patients = layers.patients.select("patient_id", "race", gender.alias("gender"), "age_group", "insurance_type")
+    return metrics.group_performance(scores.join(patients, "patient_id", "left"), ["race", "gender", "age_group", "insurance_type"])
+
+
+def readmission_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input of the model has shifted in every quarter, to tell when to train it again."""
+    layers = Layers(spark, data_dir)
+    days = layers.readmissions.select("index_encounter_id", "index_discharge_date")
+    return metrics.feature_drift(materialize(training_table(layers).join(days, "index_encounter_id")), features.FEATURES, "index_discharge_date")
+
+
 def top_risk_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.top_risk_patients(_scores(spark, data_dir))
 

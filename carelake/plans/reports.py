@@ -148,3 +148,14 @@ def denial_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_glitches(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.sensor_glitches(Layers(spark, data_dir).vitals)
+
+
+def revenue_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return analyses.revenue_leakage(layers.encounters, layers.claims)
+
+
+def excess_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities whose patients come back more often than patients like theirs do elsewhere, as penalties fall on them."""
+    layers = Layers(spark, data_dir)
+    return analyses.excess_readmissions(layers.readmissions, layers.patients)
