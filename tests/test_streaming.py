@@ -164,6 +164,19 @@ def test_monitor_survives_batches_without_valid_events(spark, scratch):
         assert [r.patient_id for r in spark.read.parquet(f"{scratch}/{name}-now").collect()] == want
 
 
+def test_monitor_keeps_only_its_look_back(spark, scratch):
+    # Made-up readings: P1's come again, late and out of order; the last batch moves the look-back past P2.
+    batches = [[(1, READING % ("P1", 2)), (2, READING % ("P2", 1))], [(3, READING % ("P1", 0))], [(4, READING % ("P1", 5))], [(5, READING % ("P2", 0)), (6, READING % ("P3", 6))]]
+    wants = [{"P1": 1, "P2": 1}, {"P1": 2, "P2": 1}, {"P1": 2, "P2": 1}, {"P1": 2, "P3": 1}]
+    for n, want in enumerate(wants, 1):  # started again for each new file
+        src = _batches(spark, f"{scratch}/in", batches[n - 1:n])
+        q = sinks.refresh_monitor(src, f"{scratch}/store", f"{scratch}/now", f"{scratch}/ck", every=None)
+        q.processAllAvailable()
+        q.stop()
+        assert {r.patient_id: r.alert_count for r in spark.read.parquet(f"{scratch}/now").collect()} == want
+    assert spark.read.parquet(f"{scratch}/store/1").count() == 3
+
+
 def test_episodes_whatever_the_order_of_arrival(spark, scratch):
     import datetime as dt
     import json
