@@ -1,8 +1,8 @@
 """Toxicity of texts: a weighted finite-state grammar finds insults and threats in their clauses.
 
 A first transducer turns words into symbols (insult, threat, target, negation, reporting verb, clause end). Three more
-read these symbols: each remembers for a clause whether something was negated, reported, or aimed at someone. Composed,
-they are one automaton, which writes a match for every insult in the state that its clause has reached. Threats are
+rewrite these symbols in turn, by what their clause has negated, reported, or aimed at someone so far. They are small
+tables, composed into one, which reads each text once and writes a match for every insult. Threats are
 held until their clause ends, as their target mostly follows them.
 Which words are insults, and what each kind of match weighs, is learned from labelled texts.
 """
@@ -29,6 +29,7 @@ NEGATIONS = "not never isn't aren't don't won't nicht kein keine nie pas jamais
 REPORTS = "said says wrote called quoted reported sagte schrieb nannte dit écrit appelé dijo escribió llamó".split()
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, END = range(7)
+AIMED, NEGATED, REPORTED, AIMED_END = range(7, 11)  # written by transducers only
 TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;\n]")
 STEMS = (4, 5, 6, 7)
 NEGATED_FOR = 3  # words after a negation that it covers
@@ -36,6 +37,38 @@ KINDS = 5  # plain, aimed, negated and reported insults; threats
 NEUTRAL = (-3.0, 1.5, 2.0, 0.3, 0.5, 1.5)  # without labels to learn from
 
 
+Transducer = list[list[tuple[int, int]]]  # for each state (0 comes first) and symbol read: the next state and the symbol written
+
+
+def transducer(states: int, rules: dict[tuple[int, int], tuple[int, int]]) -> Transducer:
+    """Rules are by state and symbol. Other symbols are copied and leave the state, but the end of a clause leads to state 0."""
+    return [[rules.get((state, symbol), (0 if symbol == END else state, symbol)) for symbol in range(AIMED_END + 1)] for state in range(states)]
+
+
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """One transducer that writes what ``second`` makes of the symbols that ``first`` writes."""
+    pairs, moves = [(0, 0)], []
+    for a, b in pairs:  # grows while new pairs of states are reached
+        row = []
+        for next_a, between in first[a]:
+            next_b, written = second[b][between]
+            if (next_a, next_b) not in pairs:
+                pairs.append((next_a, next_b))
+            row.append((pairs.index((next_a, next_b)), written))
+        moves.append(row)
+    return moves
+
+
+# The state is the number of words that a negation still covers.
+NEGATING = transducer(NEGATED_FOR + 1, {
+    **{(left, symbol): (left - 1, NEGATED if symbol in (INSULT, THREAT) else symbol) for left in range(1, NEGATED_FOR + 1) for symbol in range(AIMED_END + 1) if symbol != END},
+    **{(left, NEGATION): (NEGATED_FOR, NEGATION) for left in range(NEGATED_FOR + 1)}})
+REPORTING = transducer(2, {(0, REPORT): (1, REPORT), (1, INSULT): (1, REPORTED), (1, THREAT): (1, REPORTED)})
+AIMING = transducer(2, {(0, TARGET): (1, TARGET), (1, INSULT): (1, AIMED), (1, END): (0, AIMED_END)})
+CLAUSES = compose(compose(NEGATING, REPORTING), AIMING)
+PLACES = {INSULT: 0, AIMED: 1, NEGATED: 2, REPORTED: 3}
+
+
 @dataclass(frozen=True)
 class Grammar:
     """Weights of insulting words and word beginnings, and of each kind of match (a bias first)."""
@@ -52,13 +85,13 @@ class Symbols(dict):
         self.known |= dict.fromkeys(".!?;\n", (END, 0.0)) | {w: (INSULT, 1.0) for w in INSULTS}
         self.words = words
 
-    def __missing__(self, word: str) -> tuple[int, float] | None:
+    def __missing__(self, word: str) -> tuple[int, float]:
         if len(self) > 300_000:
             self.clear()
         found = self.known.get(word)
         if not found or found[0] == THREAT:
             weight = max((self.words.get(word[:n], 0.0) for n in STEMS if len(word) >= n), default=0.0)
-            found = (THREAT, weight) if found else (INSULT, weight) if weight else None
+            found = (THREAT if found else INSULT if weight else OTHER, weight)
         self[word] = found
         return found
 
@@ -66,33 +99,19 @@ class Symbols(dict):
 def matches(text: str, symbols: Symbols) -> list[float]:
     """The summed weights of each kind of match in a text."""
     out = [0.0] * KINDS
-    aimed = reported = False
-    negated = -NEGATED_FOR - 1
-    threats = unaimed = 0.0
-    for at, found in enumerate(map(symbols.__getitem__, [*TOKEN.findall(text.lower()), "."])):
-        if found is None:
+    state, threats, unaimed = 0, 0.0, 0.0
+    for kind, weight in map(symbols.__getitem__, [*TOKEN.findall(text.lower()), "."]):
+        state, written = CLAUSES[state][kind]
+        if not written:
             continue
-        kind, weight = found
-        if kind == END:
-            if threats:
-                out[4 if aimed else 0] += threats if aimed else unaimed
-                threats = unaimed = 0.0
-            aimed, reported, negated = False, False, -NEGATED_FOR - 1
-        elif kind == TARGET:
-            aimed = True
-        elif kind == REPORT:
-            reported = True
-        elif kind == NEGATION:
-            negated = at
-        elif at - negated <= NEGATED_FOR:
-            out[2] += weight if kind == INSULT else 1.0
-        elif reported:
-            out[3] += weight if kind == INSULT else 1.0
-        elif kind == INSULT:
-            out[1 if aimed else 0] += weight
-        else:
+        if written in PLACES:
+            out[PLACES[written]] += weight if kind == INSULT else 1.0
+        elif written == THREAT:
             threats += 1.0
             unaimed += weight
+        elif threats and kind == END:
+            out[4 if written == AIMED_END else 0] += threats if written == AIMED_END else unaimed
+            threats = unaimed = 0.0
     return out
 
 

@@ -1,6 +1,6 @@
 import random
 
-from carelake.llm.toxicity import INSULT, Grammar, Symbols, learn_grammar, matches, score_toxicity
+from carelake.llm.toxicity import AIMING, CLAUSES, END, INSULT, NEGATING, REPORTING, Grammar, Symbols, learn_grammar, matches, score_toxicity
 
 
 def test_clauses_decide_what_a_word_counts_for():
@@ -17,6 +17,20 @@ def test_clauses_decide_what_a_word_counts_for():
     assert matches("Kill. I kill you", Symbols({"kill": 0.5})) == [0.5, 0, 0, 0, 1]
 
 
+def test_composed_transducer_equals_running_one_after_another():
+    def run(transducer, symbols):
+        state, written = 0, []
+        for symbol in symbols:
+            state, out = transducer[state][symbol]
+            written.append(out)
+        return written
+
+    rng = random.Random(6)
+    for _ in range(300):
+        symbols = [rng.randrange(END + 1) for _ in range(40)]
+        assert run(CLAUSES, symbols) == run(AIMING, run(REPORTING, run(NEGATING, symbols)))
+
+
 def test_learns_unknown_words_and_scores_odd_rows(spark):
     # invented words; those that begin with zork are insults here
     rng = random.Random(5)
