@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import analyses, measures
+from carelake.operators import analyses, forecast, measures
 from carelake.plans.layers import Layers
 
 
@@ -159,3 +159,7 @@ def excess_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities whose patients come back more often than patients like theirs do elsewhere, as penalties fall on them."""
     layers = Layers(spark, data_dir)
     return analyses.excess_readmissions(layers.readmissions, layers.patients)
+
+
+def encounter_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.encounter_forecast(Layers(spark, data_dir).encounters)
