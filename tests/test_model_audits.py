@@ -3,6 +3,7 @@ import os
 import random
 import shutil
 
+from carelake.operators import ml
 from carelake.operators.metrics import feature_drift, group_performance
 from carelake.plans import readmission_model
 
@@ -49,3 +50,13 @@ def test_a_model_belongs_to_its_input_files(spark, sf0001, scratch):
     assert readmission_model._model_path(spark, scratch) == path
     os.utime(os.path.join(scratch, "claims.parquet"), (1, 1))
     assert readmission_model._model_path(spark, scratch) != path
+
+
+def test_the_table_of_a_search_also_serves_its_scores(spark, sf0001, scratch, monkeypatch):
+    for name in ("encounters", "patients", "conditions", "vitals", "claims", "medications"):
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), scratch)
+    built, build, select = [], readmission_model.training_table, ml.select_model
+    monkeypatch.setattr(readmission_model, "training_table", lambda layers: built.append(layers) or build(layers))
+    monkeypatch.setattr(ml, "select_model", lambda train: select(train, budget_seconds=0))
+    readmission_model.high_risk_discharges(spark, scratch).collect()
+    assert len(built) == 1
