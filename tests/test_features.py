@@ -62,3 +62,18 @@ def test_discharge_and_demographic_spellings(spark):
     assert (demo["S2"].is_male, demo["S2"].is_self_pay, demo["S2"].is_high_risk) == (1.0, 1.0, 0.0)
     assert demo["S3"].age == 0.0 and demo["S3"].is_male == 0.0
     assert dt.date(2024, 3, 2).isoweekday() == 6
+
+
+def test_readings_are_shuffled_once_and_copies_count_once(spark):
+    reading = {"patient_id": "p", "facility_name": "F", "department": "D"}
+    rows = [reading | {"vital_id": v, "encounter_id": e, "heart_rate": h} for v, e, h in [("v1", "e1", 60), ("v1", "e1", 60), ("v2", "e1", 90), ("v3", "e2", 70)]]
+    out = features.encounter_vitals(silver.silver_vitals(raw_frame(spark, "vitals", rows)))
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {r.encounter_id: (r.vitals_reading_count, r.avg_heart_rate) for r in out.collect()} == {"e1": (2, 75.0), "e2": (1, 70.0)}
+
+
+def test_prior_utilization_cleanses_encounters_once(spark):
+    raw = raw_frame(spark, "encounters", [encounter("e1", "p", "2024-01-01", "2024-01-02"), encounter("e2", "p", "2024-12-30", "2024-12-31")])
+    out = features.prior_utilization(silver.silver_encounters(raw))
+    assert "Union" not in out._jdf.queryExecution().executedPlan().toString()
+    assert {r.encounter_id: r.prior_encounters_12m for r in out.collect()} == {"e1": 0, "e2": 1}
